@@ -151,3 +151,45 @@ def run_hourly_revenue_by_service(spark: SparkSession, data_dir: str,
     y = marts.hourly_zone_revenue(read_feed(spark, data_dir, feeds.YELLOW), "yellow", since)
     out = marts.hourly_revenue_by_service(g, y, read_zones(spark, data_dir))
     return _write(spark, out, "hourly_revenue_by_service")
+
+
+WAREHOUSE_TABLES = ["dim_zones", "stage_green", "stage_yellow", "stage_fhv", "fact_trips", "fact_fhv_trips",
+                    "monthly_zone_revenue", "quarterly_revenue", "monthly_fare_percentiles",
+                    "route_duration_percentiles"]
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, db: str, run_checks: bool = True) -> DataFrame:
+    """Seed, staging, facts, marts, then the data checks; returns (table_name, row_count) per table.
+
+    Each model is written once and later models read it back from storage, so
+    no model is computed twice.  An error-severity check failure stops the
+    build with ``QualityError`` after the tables are written.
+    """
+    from tripmart.plans import quality
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        return catalog.materialize_table(df, f"{db}.{name}")
+
+    zones = write("dim_zones", staging.dim_zones(read_zones(spark, data_dir)))
+    green = write("stage_green", staging.stage_green(read_feed(spark, data_dir, feeds.GREEN)))
+    yellow = write("stage_yellow", staging.stage_yellow(read_feed(spark, data_dir, feeds.YELLOW)))
+    fhv = write("stage_fhv", staging.stage_fhv(read_feed(spark, data_dir, feeds.FHV)))
+    fact = write("fact_trips", marts.fact_trips(green, yellow, zones))
+    fhv_fact = write("fact_fhv_trips", marts.fact_fhv_trips(fhv, zones))
+    revenue = write("monthly_zone_revenue", marts.monthly_zone_revenue(fact))
+    write("quarterly_revenue", marts.quarterly_revenue(fact))
+    write("monthly_fare_percentiles", marts.monthly_fare_percentiles(fact))
+    write("route_duration_percentiles", marts.route_duration_percentiles(fhv_fact))
+    counts = [(name, spark.table(f"{db}.{name}").count()) for name in WAREHOUSE_TABLES]
+    if run_checks:
+        models = {"stage_green": green, "stage_yellow": yellow, "stage_fhv": fhv,
+                  "monthly_zone_revenue": revenue}
+        report = quality.quality_report(models, read_zones(spark, data_dir))
+        write("quality_report", report)
+        quality.enforce(spark.table(f"{db}.quality_report"))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def run_build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every warehouse table in dependency order and report row counts."""
+    return build_warehouse(spark, data_dir, catalog.job_database(spark, "warehouse"))
