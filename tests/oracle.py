@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
-        return float(v)
+        return float(v) if abs(v) < 2 ** 53 else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
@@ -47,10 +47,16 @@ def _key(row):
                  for x in row)
 
 
+def _num(x):
+    return isinstance(x, (int, float)) and not isinstance(x, bool)
+
+
 def _close(a, b, rel=1e-6, abs_tol=1e-6):
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, float) and isinstance(b, float):
+    if _num(a) and _num(b):
+        if isinstance(a, int) and isinstance(b, int):
+            return a == b
         return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
