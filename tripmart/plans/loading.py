@@ -55,8 +55,12 @@ def merge_insert_only(spark: SparkSession, table: str, batch: DataFrame) -> None
     """Append the batch rows whose fingerprint is not yet in the table.
 
     The target is read only in the pickup-month partitions present in the
-    batch (a short list: the file's month plus late and wild pickups).
+    batch (a short list: the file's month plus late and wild pickups).  The
+    batch's own session reads and writes the target, so a streaming
+    micro-batch sees the files its earlier batches added.
     """
+    spark = batch.sparkSession
+    spark.catalog.refreshTable(table)
     months = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
     known = [m for m in months if m is not None]
     cond = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
