@@ -51,17 +51,26 @@ def fingerprinted(raw: DataFrame, feed: feeds.Feed) -> DataFrame:
                       C.format_month(feed.pickup).alias(PARTITION_COLUMN))
 
 
-def merge_insert_only(spark: SparkSession, table: str, batch: DataFrame) -> None:
+def batch_months(raw: DataFrame, feed: feeds.Feed) -> list[str | None]:
+    """Pickup months present in raw rows, from a scan of the pickup column alone."""
+    return [r[0] for r in raw.select(C.format_month(feed.pickup).alias("m")).distinct().collect()]
+
+
+def merge_insert_only(spark: SparkSession, table: str, batch: DataFrame,
+                      months: list[str | None] | None = None) -> None:
     """Append the batch rows whose fingerprint is not yet in the table.
 
     The target is read only in the pickup-month partitions present in the
-    batch (a short list: the file's month plus late and wild pickups).  The
+    batch (a short list: the file's month plus late and wild pickups).  Callers
+    that know a superset of those months (from a one-column scan of the raw
+    rows) pass it, so the batch itself is computed only once.  The
     batch's own session reads and writes the target, so a streaming
     micro-batch sees the files its earlier batches added.
     """
     spark = batch.sparkSession
     spark.catalog.refreshTable(table)
-    months = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
+    if months is None:
+        months = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
     known = [m for m in months if m is not None]
     cond = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
     if len(known) < len(months):
@@ -75,13 +84,13 @@ def load_month(spark: SparkSession, raw: DataFrame, table: str, feed: feeds.Feed
     """Create the target if missing, fingerprint one monthly file's rows and merge them insert-only."""
     ensure_target(spark, table, feed)
     batch = raw.filter(F.col("filename") == feed.file_name(year, month))
-    merge_insert_only(spark, table, fingerprinted(batch, feed))
+    merge_insert_only(spark, table, fingerprinted(batch, feed), batch_months(batch, feed))
 
 
 def backfill(spark: SparkSession, raw: DataFrame, table: str, feed: feeds.Feed) -> None:
     """Load every month of a feed in one run: per fingerprint only the rows of its earliest file."""
     ensure_target(spark, table, feed)
-    merge_insert_only(spark, table, earliest_file_rows(fingerprinted(raw, feed)))
+    merge_insert_only(spark, table, earliest_file_rows(fingerprinted(raw, feed)), batch_months(raw, feed))
 
 
 def target_table(spark: SparkSession, table: str, feed: feeds.Feed) -> DataFrame:

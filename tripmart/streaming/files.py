@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart import feeds
 from tripmart.operators.merge import earliest_file_rows
-from tripmart.plans.loading import ensure_target, fingerprinted, merge_insert_only, target_table
+from tripmart.plans.loading import batch_months, ensure_target, fingerprinted, merge_insert_only, target_table
 
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
@@ -38,7 +38,7 @@ def ingest_files(spark: SparkSession, folder: str, feed: feeds.Feed, table: str,
     ensure_target(spark, table, feed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_insert_only(spark, table, earliest_file_rows(fingerprinted(batch, feed)))
+        merge_insert_only(spark, table, earliest_file_rows(fingerprinted(batch, feed)), batch_months(batch, feed))
 
     (read_file_stream(spark, folder, feed, fmt, files_per_trigger).writeStream
      .foreachBatch(handle).option("checkpointLocation", checkpoint)
