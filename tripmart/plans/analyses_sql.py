@@ -64,3 +64,19 @@ FILE_STATS_SQL = """
     UNION ALL SELECT 'yellow', filename, count(*) FROM yellow_trips GROUP BY filename
     UNION ALL SELECT 'fhv', filename, count(*) FROM fhv_trips GROUP BY filename
     UNION ALL SELECT 'hvfhv', filename, count(*) FROM hvfhv_trips GROUP BY filename"""
+
+
+def _audit(feed: str, table: str, pickup: str) -> str:
+    return f"""
+    SELECT '{feed}' AS feed, filename, count(*) AS rows,
+      count_if(CAST({pickup} AS DATE) < m) AS pickup_before_month,
+      count_if(CAST({pickup} AS DATE) >= m + INTERVAL 1 MONTH) AS pickup_after_month,
+      count_if({pickup} IS NULL) AS pickup_missing
+    FROM (SELECT *, TRY_CAST(regexp_extract(filename, '_(\\d{{4}}-\\d{{2}})\\.\\w+$', 1) || '-01' AS DATE) AS m
+          FROM {table})
+    GROUP BY filename, m"""
+
+
+FILE_MONTH_AUDIT_SQL = " UNION ALL ".join([
+    _audit("green", "green_trips", "lpep_pickup_datetime"), _audit("yellow", "yellow_trips", "tpep_pickup_datetime"),
+    _audit("fhv", "fhv_trips", "pickup_datetime"), _audit("hvfhv", "hvfhv_trips", "pickup_datetime")])

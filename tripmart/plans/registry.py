@@ -50,3 +50,37 @@ def run_scd2_base_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     base_history(read_table(spark, data_dir, "base_registry")).write.format("parquet") \
         .saveAsTable(f"{db}.base_history")
     return spark.table(f"{db}.base_history")
+
+
+def base_key(c: str) -> F.Column:
+    """Base number as matched across tables: trimmed and upper-cased."""
+    return F.upper(F.trim(F.col(c)))
+
+
+def monthly_base_trips(fhv: DataFrame, registry: DataFrame) -> DataFrame:
+    """For-hire trips per pickup month, base and the base's licence status in force at pickup.
+
+    The register's version history is joined on the normalised base number with
+    the pickup date inside the version's [valid_from, valid_to) range.  The
+    history is small and size-checked, so it is broadcast and the trip side,
+    hot bases included, is never shuffled for the lookup; trips of a base with
+    no version in force keep a NULL status.
+    """
+    from tripmart.operators.relational import bounded_broadcast
+    reg = registry.withColumn("base_num", base_key("base_num"))
+    history = bounded_broadcast(base_history(reg).select(
+        F.col("base_num").alias("__base"), "license_status", "valid_from", "valid_to"))
+    trips = (fhv.filter(F.col("dispatching_base_num").isNotNull())
+             .select(base_key("dispatching_base_num").alias("base_num"),
+                     F.to_date("pickup_datetime").alias("__day"),
+                     F.date_format("pickup_datetime", "yyyy-MM").alias("pickup_month")))
+    cond = ((trips["base_num"] == history["__base"]) & (trips["__day"] >= history["valid_from"])
+            & (history["valid_to"].isNull() | (trips["__day"] < history["valid_to"])))
+    return (trips.join(history, cond, "left")
+            .groupBy("pickup_month", "base_num", "license_status")
+            .agg(F.count(F.lit(1)).alias("trips")))
+
+
+def run_monthly_base_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For-hire trips per month, base and licence status at pickup."""
+    return monthly_base_trips(read_table(spark, data_dir, "fhv_trips"), read_table(spark, data_dir, "base_registry"))

@@ -38,3 +38,22 @@ SCD2_BASE_REGISTRY_SQL = f"""
            g.valid_from, d.next_date AS valid_to
     FROM g JOIN v ON g.base_num = v.base_num AND v.snapshot_date = g.last_date
            JOIN d ON d.snapshot_date = g.last_date"""
+
+
+def _history_sql(rows_sql: str) -> str:
+    return SCD2_BASE_REGISTRY_SQL.replace(_ROWS, rows_sql)
+
+
+_NORMALISED_ROWS = _ROWS.replace(
+    "FROM (SELECT DISTINCT base_num, snapshot_date,",
+    "FROM (SELECT DISTINCT upper(trim(base_num)) AS base_num, snapshot_date,")
+
+MONTHLY_BASE_TRIPS_SQL = f"""
+    WITH h AS ({_history_sql(_NORMALISED_ROWS)}),
+    t AS (SELECT upper(trim(dispatching_base_num)) AS base_num, CAST(pickup_datetime AS DATE) AS day,
+                 strftime(pickup_datetime, '%Y-%m') AS pickup_month
+          FROM fhv_trips WHERE dispatching_base_num IS NOT NULL)
+    SELECT t.pickup_month, t.base_num, h.license_status, count(*) AS trips
+    FROM t LEFT JOIN h ON t.base_num = h.base_num AND t.day >= h.valid_from
+                       AND (h.valid_to IS NULL OR t.day < h.valid_to)
+    GROUP BY 1, 2, 3"""

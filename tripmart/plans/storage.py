@@ -15,7 +15,7 @@ from tripmart.sources import catalog
 from tripmart.sources.files import write_partitioned
 from tripmart.sources.tables import read_feed, read_table, read_zones, table_path
 
-_FILE_MONTH = r"_(\d{4})-(\d{2})\.csv$"
+_FILE_MONTH = r"_(\d{4})-(\d{2})\.\w+$"
 
 
 def file_year_month(df: DataFrame, column: str = "filename") -> DataFrame:
