@@ -35,3 +35,21 @@ def test_matches_reference_sql(spark, sf_small, duck_small, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES[:7], ids=[c[0] for c in CASES[:7]])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name, job, sql):
     assert_same(job(spark, odd_dir), duck_odd, sql)
+
+
+def test_nth_slowest_route_has_the_nth_p90(spark, sf_small, duck_small):
+    from tripmart.plans import marts
+    route = W.run_route_duration_percentiles(spark, sf_small)
+    got = marts.nth_slowest_route(route, 2019, 11, None, 2).collect()
+    want = duck_small.sql(f"""
+        SELECT pickup_zone, p90 FROM (
+          SELECT pickup_zone, p90, row_number() OVER (PARTITION BY pickup_zone ORDER BY p90 DESC) AS r
+          FROM ({Q.ROUTE_DURATION_PERCENTILES_SQL}) WHERE pickup_year = 2019 AND pickup_month = 11)
+        WHERE r = 2""").fetchall()
+    assert len(got) == len(want) > 0
+    want = dict(want)
+    for r in got:
+        assert abs(r.p90 - want[r.pickup_zone]) < 1e-6
+    some = sorted(want)[:2]
+    chosen = marts.nth_slowest_route(route, 2019, 11, some, 2).collect()
+    assert sorted(r.pickup_zone for r in chosen) == some

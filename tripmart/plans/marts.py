@@ -148,10 +148,15 @@ def route_duration_percentiles(fhv_fact: DataFrame) -> DataFrame:
 
 
 def nth_slowest_route(route_percentiles: DataFrame, year: int, month: int,
-                      pickup_zones: Sequence[str], n: int = 2) -> DataFrame:
-    """Per chosen pickup zone, the route whose p90 ranks n-th highest in that month."""
-    chosen = route_percentiles.filter((F.col("pickup_year") == year) & (F.col("pickup_month") == month)
-                                      & F.col("pickup_zone").isin(list(pickup_zones)))
+                      pickup_zones: Sequence[str] | None = None, n: int = 2) -> DataFrame:
+    """Per chosen pickup zone (every zone when None), the route whose p90 ranks n-th highest that month.
+
+    Groups are one month of one pickup zone, bounded by the number of dropoff
+    zones, so the window never holds more than a few hundred rows.
+    """
+    chosen = route_percentiles.filter((F.col("pickup_year") == year) & (F.col("pickup_month") == month))
+    if pickup_zones is not None:
+        chosen = chosen.filter(F.col("pickup_zone").isin(list(pickup_zones)))
     w = Window.partitionBy("pickup_year", "pickup_month", "pickup_zone").orderBy(
         F.col("p90").desc_nulls_last(), F.col("dropoff_zone").asc_nulls_last(), F.col("num_obs").desc())
     return (chosen.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == n)

@@ -115,12 +115,9 @@ def run_route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFr
                   "route_duration_percentiles")
 
 
-NTH_SLOWEST_DEFAULT_ZONES = ("Newark Airport", "SoHo", "Yorkville East")
-
-
 def run_nth_slowest_route(spark: SparkSession, data_dir: str, year: int = 2019, month: int = 11,
-                          pickup_zones: Sequence[str] = NTH_SLOWEST_DEFAULT_ZONES, n: int = 2) -> DataFrame:
-    """The route ranked n-th by p90 duration for each chosen pickup zone."""
+                          pickup_zones: Sequence[str] | None = None, n: int = 2) -> DataFrame:
+    """The route ranked n-th by p90 duration for each chosen pickup zone (every zone by default)."""
     fact = fact_fhv_plan(spark, data_dir).filter(
         (F.col("pickup_year") == year) & (F.col("pickup_month") == month))
     return marts.nth_slowest_route(marts.route_duration_percentiles(fact), year, month, pickup_zones, n)
