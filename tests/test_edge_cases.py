@@ -138,3 +138,25 @@ def test_deduplicate_reduces_a_hot_key_map_side(spark):
     df = spark.range(20000).select(F.lit(1).alias("k"), (F.col("id") % 7).alias("v")).repartition(4)
     out = deduplicate(df, ["k"])
     assert out.collect() == [(1, 6)]
+
+
+def test_percentile_over_puts_the_group_value_on_every_row(spark):
+    from tripmart.operators.relational import percentile_over
+    df = spark.createDataFrame([(1, 1.0), (1, 2.0), (1, 3.0), (1, 4.0), (2, 5.0)], "k int, v double")
+    got = sorted((r.k, r.v, round(r.p90, 6)) for r in percentile_over(df, ["k"], "v", 0.9, "p90").collect())
+    assert got == [(1, 1.0, 3.7), (1, 2.0, 3.7), (1, 3.0, 3.7), (1, 4.0, 3.7), (2, 5.0, 5.0)]
+
+
+def test_strict_cast_fails_and_safe_cast_gives_null(spark):
+    import pytest
+    df = spark.createDataFrame([("x",)], "s string")
+    assert df.select(C.safe_cast("s", "int")).first()[0] is None
+    with pytest.raises(Exception):
+        df.select(C.cast_strict("s", "int")).collect()
+
+
+def test_file_stats_report_bytes_and_rows(spark, sf_tiny):
+    from tripmart.sources.files import file_stats
+    out = file_stats(spark.read.parquet(f"{sf_tiny}/green_trips.parquet")).collect()
+    assert len(out) == 1 and out[0].file_bytes > 0 and out[0].rows == spark.read.parquet(
+        f"{sf_tiny}/green_trips.parquet").count()

@@ -16,7 +16,7 @@ __all__ = [
     "PAYMENT_DESCRIPTIONS", "bucketize", "DISTANCE_EDGES", "DISTANCE_LABELS", "base_id",
     "safe_growth", "quarter_label", "truncate_month", "truncate_hour", "trip_seconds",
     "trip_hours", "coerce_long", "round_money", "money", "MONEY", "format_month",
-    "parse_timestamp", "first_digits",
+    "parse_timestamp", "first_digits", "cast_strict", "safe_cast",
 ]
 
 MONEY = "decimal(18,2)"
@@ -148,6 +148,16 @@ def coerce_long(c: str | Column) -> Column:
     return F.coalesce(F.when(~F.isnan(d), d).try_cast("long"), F.lit(0).cast("long"))
 
 
+def cast_strict(c: str | Column, dtype: str) -> Column:
+    """Cast that fails the query on bad input (ANSI semantics)."""
+    return col_of(c).cast(dtype)
+
+
+def safe_cast(c: str | Column, dtype: str) -> Column:
+    """Cast that gives NULL on bad input."""
+    return col_of(c).try_cast(dtype)
+
+
 def money(c: str | Column) -> Column:
     """Amount as ``decimal(18,2)``."""
     return col_of(c).cast(MONEY)

@@ -59,6 +59,17 @@ def percentiles_by(df: DataFrame, keys: Sequence[str], value: str | Column,
                       *[F.col("__ps")[i].alias(name) for i, name in enumerate(names)])
 
 
+def percentile_over(df: DataFrame, keys: Sequence[str], value: str, p: float, name: str) -> DataFrame:
+    """Every row with its group's exact continuous percentile of ``value``.
+
+    Computed as a grouped percentile (reduced map-side) joined back on the keys,
+    rather than a window over the whole group, so a hot group is never held by
+    one task.
+    """
+    per_group = percentiles_by(df, keys, value, [p], [name])
+    return df.join(per_group, list(keys), "left")
+
+
 def union_tagged(frames: Mapping[str, DataFrame], tag_column: str = "service_type") -> DataFrame:
     """Bag union by column name, each frame tagged with its key."""
     out = None

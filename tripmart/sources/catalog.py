@@ -49,9 +49,9 @@ def ensure_table(spark: SparkSession, table: str, schema: T.StructType,
 
 def external_table(spark: SparkSession, table: str, path: str, fmt: str = "parquet",
                    schema: T.StructType | None = None, options: dict | None = None) -> DataFrame:
-    """Name files left in place as a table; nothing is copied."""
+    """Name files left in place as a table; nothing is copied.  An existing table is never replaced."""
     if spark.catalog.tableExists(table):
-        spark.sql(f"DROP TABLE {table}")  # drops only the catalog entry of an external table
+        raise ValueError(f"table {table} already exists")
     spark.catalog.createTable(table, path=path, source=fmt, schema=schema, **(options or {}))
     return spark.table(table)
 

@@ -53,6 +53,13 @@ def with_source_file(df: DataFrame, column: str = "filename") -> DataFrame:
     return df.withColumn(column, F.col("_metadata.file_name"))
 
 
+def file_stats(df: DataFrame) -> DataFrame:
+    """Bytes and rows per input file of a file-based DataFrame, from Spark's file metadata."""
+    return (df.select(F.col("_metadata.file_name").alias("file_name"),
+                      F.col("_metadata.file_size").alias("file_bytes"))
+            .groupBy("file_name", "file_bytes").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write Parquet; ``errorifexists`` fails on an existing path, ``overwrite`` replaces it."""
     df.write.mode(mode).parquet(path)
