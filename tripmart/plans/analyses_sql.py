@@ -11,7 +11,7 @@ DISTANCE_SEGMENTS_SQL = """
            count(*) AS trips
     FROM green_trips
     WHERE lpep_pickup_datetime >= TIMESTAMP '2019-10-01' AND lpep_dropoff_datetime < TIMESTAMP '2019-11-01'
-    GROUP BY 1, 2"""
+    GROUP BY 1, 2 ORDER BY 2"""
 
 LONGEST_TRIP_PER_DAY_SQL = """
     SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, max(trip_distance) AS max_trip_distance
@@ -23,7 +23,8 @@ TOP_PICKUP_ZONES_SQL = """
            CAST(round(CAST(sum(total_amount) AS DECIMAL(38,10)), 2) AS DECIMAL(28,2)) AS total_amount_on_dt
     FROM green_trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.locationid
     WHERE CAST(lpep_pickup_datetime AS DATE) = DATE '2019-10-18'
-    GROUP BY zone HAVING sum(total_amount) > 13000"""
+    GROUP BY zone HAVING sum(total_amount) > 13000
+    ORDER BY total_amount_on_dt DESC NULLS LAST, zone ASC NULLS LAST"""
 
 LARGEST_TIPS_SQL = """
     SELECT t.VendorID AS vendor_id, t.lpep_pickup_datetime AS pickup_datetime,
@@ -31,7 +32,9 @@ LARGEST_TIPS_SQL = """
            pz.borough AS pu_borough, pz.zone AS pu_zone, dz.borough AS do_borough, dz.zone AS do_zone
     FROM green_trips t JOIN taxi_zones pz ON t.PULocationID = pz.locationid
     LEFT JOIN taxi_zones dz ON t.DOLocationID = dz.locationid
-    WHERE t.lpep_pickup_datetime >= TIMESTAMP '2019-10-01'"""
+    WHERE t.lpep_pickup_datetime >= TIMESTAMP '2019-10-01'
+    ORDER BY tip_amount DESC NULLS LAST, pickup_datetime ASC NULLS LAST, dropoff_datetime ASC NULLS LAST,
+      vendor_id ASC NULLS LAST, do_zone ASC NULLS LAST"""
 
 ZERO_FARE_TRIPS_SQL = """
     SELECT tpep_pickup_datetime, tpep_dropoff_datetime FROM yellow_trips WHERE fare_amount = 0"""

@@ -14,7 +14,8 @@ PROJECT_PRODUCTS_DEFAULT_SQL = f"""
 
 AVERAGE_PRICE_BY_BRAND_SQL = f"""
     SELECT brand, CAST(round(avg(TRY_CAST(price AS DECIMAL(38,10))), 2) AS DECIMAL(18,2)) AS avg_price
-    FROM ({PROJECT_PRODUCTS_DEFAULT_SQL}) GROUP BY brand"""
+    FROM ({PROJECT_PRODUCTS_DEFAULT_SQL}) GROUP BY brand
+    ORDER BY avg_price DESC NULLS LAST, brand ASC NULLS LAST"""
 
 PARSE_RAGGED_LOG_SQL = """
     SELECT line_no, line->>'user' AS "user", line->>'action' AS action,

@@ -106,7 +106,8 @@ def quarterly_growth(quarterly: DataFrame) -> DataFrame:
     """Adds the year-over-year growth fraction; sorted by service, then growth."""
     return (quarterly
             .withColumn("percent_change", C.safe_growth("quarterly_revenue", "last_quarterly_revenue"))
-            .orderBy(F.col("service_type").asc_nulls_last(), F.col("percent_change").asc_nulls_first()))
+            .orderBy(F.col("service_type").asc_nulls_last(), F.col("percent_change").asc_nulls_first(),
+                     F.col("pickup_year").asc(), F.col("pickup_quarter").asc()))
 
 
 def monthly_fare_percentiles(fact: DataFrame, first_year: int = 2019, last_year: int = 2020) -> DataFrame:

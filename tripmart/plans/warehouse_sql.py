@@ -157,7 +157,8 @@ QUARTERLY_GROWTH_SQL = f"""
     SELECT *, CASE WHEN last_quarterly_revenue IS NULL OR last_quarterly_revenue = 0 THEN NULL
       ELSE (CAST(quarterly_revenue AS DOUBLE) - CAST(last_quarterly_revenue AS DOUBLE))
            / CAST(last_quarterly_revenue AS DOUBLE) END AS percent_change
-    FROM ({QUARTERLY_REVENUE_SQL})"""
+    FROM ({QUARTERLY_REVENUE_SQL})
+    ORDER BY service_type ASC NULLS LAST, percent_change ASC NULLS FIRST, pickup_year, pickup_quarter"""
 
 
 def _fare_percentiles_sql(first_year: int = 2019, last_year: int = 2020) -> str:
@@ -179,7 +180,8 @@ def _fare_percentiles_sql(first_year: int = 2019, last_year: int = 2020) -> str:
 MONTHLY_FARE_PERCENTILES_SQL = _fare_percentiles_sql()
 
 FARE_PERCENTILES_FOR_MONTH_SQL = f"""
-    SELECT * FROM ({MONTHLY_FARE_PERCENTILES_SQL}) WHERE pickup_year = 2020 AND pickup_month = 4"""
+    SELECT * FROM ({MONTHLY_FARE_PERCENTILES_SQL}) WHERE pickup_year = 2020 AND pickup_month = 4
+    ORDER BY service_type"""
 
 ROUTE_DURATION_PERCENTILES_SQL = f"""
     WITH f AS ({FACT_FHV_TRIPS_SQL}),

@@ -16,6 +16,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Scan and shuffle partitions of about 256 MB keep task counts sane at 100 TB;
+    # adaptive execution coalesces small shuffle partitions and splits skewed ones.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Day-partitioned tables have thousands of folders: list them in a bounded number of tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.ui.enabled": "false",
 }
 
