@@ -57,26 +57,28 @@ def batch_months(raw: DataFrame, feed: feeds.Feed) -> list[str | None]:
 
 
 def merge_insert_only(spark: SparkSession, table: str, batch: DataFrame,
-                      months: list[str | None] | None = None) -> None:
-    """Append the batch rows whose fingerprint is not yet in the table.
-
-    The target is read only in the pickup-month partitions present in the
-    batch (a short list: the file's month plus late and wild pickups).  Callers
-    that know a superset of those months (from a one-column scan of the raw
-    rows) pass it, so the batch itself is computed only once.  The
-    batch's own session reads and writes the target, so a streaming
-    micro-batch sees the files its earlier batches added.
+                      months: list[str | None] | None = None, key: str = "unique_row_id",
+                      partition: str = PARTITION_COLUMN) -> None:
+    """Append the batch rows whose key is not yet in the table.
+
+    The target is read only in the ``partition`` values present in the batch
+    (for loads, the file's pickup month plus late and wild pickups), which is
+    sound because equal keys imply equal partition values.  Callers that know
+    a superset of those values (from a one-column scan of the raw rows) pass
+    it, so the batch itself is computed only once.  The batch's own session
+    reads and writes the target, so a streaming micro-batch sees the files
+    its earlier batches added.
     """
     spark = batch.sparkSession
     spark.catalog.refreshTable(table)
     if months is None:
-        months = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
+        months = [r[0] for r in batch.select(partition).distinct().collect()]
     known = [m for m in months if m is not None]
-    cond = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
+    cond = F.col(partition).isin(known) if known else F.lit(False)
     if len(known) < len(months):
-        cond = cond | F.col(PARTITION_COLUMN).isNull()
+        cond = cond | F.col(partition).isNull()
     target = spark.table(table).filter(cond)
-    fresh = new_rows(target, batch, "unique_row_id")
+    fresh = new_rows(target, batch, key)
     fresh.select(*spark.table(table).columns).write.insertInto(table)
 
 

@@ -8,7 +8,6 @@ from contextlib import contextmanager
 import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart import feeds
 from tripmart.operators.relational import BROADCAST_MAX_ROWS

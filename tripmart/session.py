@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -82,8 +81,3 @@ def new_database(spark: SparkSession, name: str) -> str:
     location = new_run_dir(spark, db)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
     return db
-
-
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Path of one input table below a data folder."""
-    return os.path.join(data_dir, f"{name}.parquet")
