@@ -137,7 +137,7 @@ def run_split_ride_children(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{db}.ride_passengers")
 
 
-def run_evolve_ride_schema(spark: SparkSession, data_dir: str, batch_pages: int = 5) -> DataFrame:
+def run_evolve_ride_schema(spark: SparkSession, data_dir: str, batch_pages: int = 25) -> DataFrame:
     """Ride records loaded batch by batch into one flat table whose schema grows."""
     db = new_database(spark, "ride_evolve")
     return evolve_in_batches(spark, _records(spark, data_dir), f"{db}.rides", batch_pages)
