@@ -67,11 +67,16 @@ def run_partition_trips_by_day(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path)
 
 
-def day_range_scan(partitioned: DataFrame, column: str, lo: str, hi: str) -> DataFrame:
-    """Rows with ``lo <= column < hi``; the same range on ``pickup_date`` prunes whole partitions."""
+def day_range_scan(partitioned: DataFrame, column: str, lo: str, hi: str,
+                   partition_column: str = "pickup_date") -> DataFrame:
+    """Rows with ``lo <= column < hi``, on a table partitioned by the day of ``column``.
+
+    The same range stated on the day partition column prunes whole partitions
+    before any file is opened; the timestamp predicate then trims the edges.
+    """
     lo_ts, hi_ts = F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")
     return partitioned.filter(
-        (F.col("pickup_date") >= F.to_date(lo_ts)) & (F.col("pickup_date") <= F.to_date(hi_ts))
+        (F.col(partition_column) >= F.to_date(lo_ts)) & (F.col(partition_column) <= F.to_date(hi_ts))
         & (F.col(column) >= lo_ts) & (F.col(column) < hi_ts))
 
 
