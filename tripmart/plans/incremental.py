@@ -41,6 +41,6 @@ def refresh_months(spark: SparkSession, table: str, fact_all: DataFrame, months:
         if len(known) < len(months):
             cond = cond | month.isNull()
         fresh = _with_key(marts.monthly_zone_revenue(fact_all.filter(cond)))
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        fresh.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        (fresh.select(*spark.table(table).columns).write.option("partitionOverwriteMode", "dynamic")
+         .insertInto(table, overwrite=True))
     return spark.table(table).drop(MONTH_KEY)
