@@ -79,27 +79,55 @@ DECLARED_CHECKS = [
 ]
 
 
-def _failures(check: Check, model: DataFrame, zones: DataFrame) -> DataFrame:
-    if check.kind == "unique":
-        failing = check_unique(model, check.column)
-    elif check.kind == "not_null":
-        failing = check_not_null(model, check.column)
-    elif check.kind == "relationships":
-        failing = check_relationship(model, check.column, zones, "locationid")
-    else:
-        failing = check_accepted_values(model, check.column, ACCEPTED_PAYMENT_TYPES)
-    return failing.agg(F.count(F.lit(1)).alias("failures")).select(
+def _row_checks(model_name: str, model: DataFrame, checks: Sequence[Check], zones: DataFrame) -> DataFrame:
+    """All row-level checks of one model (not_null, relationships, accepted_values) in one scan.
+
+    Relationship lookups are size-checked broadcast joins that only flag rows;
+    the counts are conditional aggregates, reshaped into one row per check.
+    """
+    keys = bounded_broadcast(zones.select(F.col("locationid").alias("__key")).distinct())
+    flagged = model
+    conds = []
+    for i, c in enumerate(checks):
+        if c.kind == "not_null":
+            conds.append(F.col(c.column).isNull())
+        elif c.kind == "accepted_values":
+            conds.append(F.col(c.column).isNotNull() & ~F.col(c.column).isin(list(ACCEPTED_PAYMENT_TYPES)))
+        else:
+            hit = f"__hit{i}"
+            flagged = flagged.join(keys.withColumn(hit, F.lit(True)), F.col(c.column) == F.col("__key"), "left") \
+                .drop("__key")
+            conds.append(F.col(c.column).isNotNull() & F.col(hit).isNull())
+    counts = flagged.agg(*[F.count_if(cond).alias(f"__n{i}") for i, cond in enumerate(conds)])
+    rows = [F.struct(F.lit(model_name).alias("model"), F.lit(c.column).alias("column_name"),
+                     F.lit(c.kind).alias("check"), F.lit(c.severity).alias("severity"),
+                     F.col(f"__n{i}").cast("bigint").alias("failures")) for i, c in enumerate(checks)]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def _unique_check(check: Check, model: DataFrame) -> DataFrame:
+    return check_unique(model, check.column).agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name"),
         F.lit(check.kind).alias("check"), F.lit(check.severity).alias("severity"), "failures")
 
 
 def quality_report(models: dict[str, DataFrame], zones: DataFrame,
                    checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
-    """Failures per check with pass / warn / error status."""
-    out = None
-    for check in checks:
-        one = _failures(check, models[check.model], zones)
-        out = one if out is None else out.unionByName(one)
+    """Failures per check with pass / warn / error status.
+
+    Each model is scanned once for its row-level checks and once per
+    uniqueness check (a grouped count, reduced map-side).
+    """
+    parts = []
+    for name in dict.fromkeys(c.model for c in checks):
+        mine = [c for c in checks if c.model == name]
+        row_level = [c for c in mine if c.kind != "unique"]
+        if row_level:
+            parts.append(_row_checks(name, models[name], row_level, zones))
+        parts += [_unique_check(c, models[name]) for c in mine if c.kind == "unique"]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
 
 

@@ -159,13 +159,21 @@ def build_warehouse(spark: SparkSession, data_dir: str, db: str, run_checks: boo
     """Seed, staging, facts, marts, then the data checks; returns (table_name, row_count) per table.
 
     Each model is written once and later models read it back from storage, so
-    no model is computed twice.  An error-severity check failure stops the
+    no model is computed twice.  Row counts are observed while each table is
+    written, with no extra scan.  An error-severity check failure stops the
     build with ``QualityError`` after the tables are written.
     """
+    from pyspark.sql import Observation
+
     from tripmart.plans import quality
 
+    counts = []
+
     def write(name: str, df: DataFrame) -> DataFrame:
-        return catalog.materialize_table(df, f"{db}.{name}")
+        seen = Observation(name)
+        stored = catalog.materialize_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{db}.{name}")
+        counts.append((name, int(seen.get["rows"])))
+        return stored
 
     zones = write("dim_zones", staging.dim_zones(read_zones(spark, data_dir)))
     green = write("stage_green", staging.stage_green(read_feed(spark, data_dir, feeds.GREEN)))
@@ -177,14 +185,13 @@ def build_warehouse(spark: SparkSession, data_dir: str, db: str, run_checks: boo
     write("quarterly_revenue", marts.quarterly_revenue(fact))
     write("monthly_fare_percentiles", marts.monthly_fare_percentiles(fact))
     write("route_duration_percentiles", marts.route_duration_percentiles(fhv_fact))
-    counts = [(name, spark.table(f"{db}.{name}").count()) for name in WAREHOUSE_TABLES]
+    tables = list(counts)
     if run_checks:
         models = {"stage_green": green, "stage_yellow": yellow, "stage_fhv": fhv,
                   "monthly_zone_revenue": revenue}
         report = quality.quality_report(models, read_zones(spark, data_dir))
-        write("quality_report", report)
-        quality.enforce(spark.table(f"{db}.quality_report"))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+        quality.enforce(write("quality_report", report))
+    return spark.createDataFrame(tables, "table_name string, row_count bigint")
 
 
 def run_build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
