@@ -127,3 +127,21 @@ def test_paginated_reader_stops_each_run_at_its_empty_page(spark):
          (9, '[{"a":9}]'), (10, "[]")], "api_page long, body string")
     out = read_paginated(spark, table_fetch(pages), run_starts(pages), new_run_dir(spark, "pages"), wave=2)
     assert sorted(r.api_page for r in out.collect()) == [1, 2, 4, 9]
+
+
+def test_json_array_and_text_scan(spark):
+    path = new_run_dir(spark, "json_doc")
+    os.makedirs(path.replace("file:", ""), exist_ok=True)
+    # Made-up pretty-printed JSON array and log text for the readers.
+    with open(path.replace("file:", "") + "/doc.json", "w") as fh:
+        fh.write('[\n  {"brand": "A", "price": 1.5},\n  {"brand": null, "price": 2}\n]\n')
+    rows = files.read_json(spark, path + "/doc.json", schema="brand string, price double").collect()
+    assert [(r.brand, r.price) for r in rows] == [("A", 1.5), (None, 2.0)]
+    with open(path.replace("file:", "") + "/log.txt", "w") as fh:
+        fh.write("ok line\nERROR one\nerror two\n")
+    assert [r.value for r in files.scan_text(spark, path + "/log.txt", "ERROR").collect()] == ["ERROR one"]
+
+
+def test_sql_view_names_a_query(spark, green):
+    catalog.sql_view(green, "green_view")
+    assert spark.sql("SELECT count(*) FROM green_view").first()[0] == green.count()
