@@ -103,3 +103,20 @@ def test_tuning_marks_exactly_one_best(spark, sf_tiny):
     assert all(0 <= r.l1 <= 20 and r.l2 in (0.0, 0.1, 1.0, 10.0) for r in rows)
     best_row = [r for r in rows if r.is_best][0]
     assert best_row.eval_rmse == min(r.eval_rmse for r in rows)
+
+
+def test_fit_equals_weighted_least_squares_in_numpy(spark, sf_tiny):
+    features = T.features_of(spark, sf_tiny)
+    model, _ = T.train_tip_model(features)
+    train = T.with_split(T.labelled(features)).filter(F.col("split") == "train")
+    assembled = model.transform(train).select("__features", "__weight", T.LABEL).collect()
+    x = np.array([r["__features"].toArray() for r in assembled])
+    w = np.array([r["__weight"] for r in assembled])
+    y = np.array([r[T.LABEL] for r in assembled])
+    design = np.hstack([x, np.ones((len(x), 1))])
+    sw = np.sqrt(w)[:, None]
+    coef, *_ = np.linalg.lstsq(design * sw, y * sw[:, 0], rcond=None)
+    ours = np.array([r[T.PREDICTION] for r in model.transform(train).select(T.PREDICTION).collect()])
+    theirs = design @ coef
+    # Rank-deficient one-hot columns make coefficients non-unique; fitted values are unique.
+    assert np.allclose(ours, theirs, atol=1e-4 * max(1.0, np.abs(theirs).max()))
