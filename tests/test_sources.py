@@ -145,3 +145,14 @@ def test_json_array_and_text_scan(spark):
 def test_sql_view_names_a_query(spark, green):
     catalog.sql_view(green, "green_view")
     assert spark.sql("SELECT count(*) FROM green_view").first()[0] == green.count()
+
+
+def test_paginated_reader_with_a_function_fetch(spark):
+    from tripmart.sources.pages import function_fetch
+    # Made-up API: pages 1-4 hold one record each, page 5 is the empty last page, nothing after.
+    def get_page(n):
+        return "[]" if n == 5 else (f'[{{"n": {n}}}]' if n < 5 else None)
+
+    starts = spark.createDataFrame([(1,)], "api_page long")
+    out = read_paginated(spark, function_fetch(get_page), starts, new_run_dir(spark, "fn_pages"), wave=3)
+    assert sorted(r.api_page for r in out.collect()) == [1, 2, 3, 4]

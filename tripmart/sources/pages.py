@@ -18,6 +18,23 @@ def table_fetch(pages: DataFrame) -> Fetch:
     return lambda wanted: wanted.join(stored, "api_page", "inner")
 
 
+def function_fetch(get_page: Callable[[int], str | None]) -> Fetch:
+    """A fetch that calls ``get_page(number)`` for each wanted page inside the tasks.
+
+    ``get_page`` returns the page body, or None when the page does not exist.
+    Pages of a wave are spread over tasks, so slow remote calls run in
+    parallel; nothing passes through the driver.
+    """
+    def run(batches):
+        import pandas as pd
+        for batch in batches:
+            bodies = [get_page(int(p)) for p in batch["api_page"]]
+            out = pd.DataFrame({"api_page": batch["api_page"].astype("int64"), "body": bodies})
+            yield out[out["body"].notna()]
+
+    return lambda wanted: wanted.repartition(F.col("api_page")).mapInPandas(run, "api_page long, body string")
+
+
 def run_starts(pages: DataFrame) -> DataFrame:
     """First page of every run: pages whose predecessor is absent or an empty array."""
     p = pages.select("api_page", F.json_array_length("body").alias("n"))
