@@ -69,17 +69,17 @@ def merge_insert_only(spark: SparkSession, table: str, batch: DataFrame,
     reads and writes the target, so a streaming micro-batch sees the files
     its earlier batches added.
     """
-    spark = batch.sparkSession
-    spark.catalog.refreshTable(table)
+    session = batch.sparkSession if batch.sparkSession is not None else spark
+    session.catalog.refreshTable(table)
     if months is None:
         months = [r[0] for r in batch.select(partition).distinct().collect()]
     known = [m for m in months if m is not None]
     cond = F.col(partition).isin(known) if known else F.lit(False)
     if len(known) < len(months):
         cond = cond | F.col(partition).isNull()
-    target = spark.table(table).filter(cond)
+    target = session.table(table).filter(cond)
     fresh = new_rows(target, batch, key)
-    fresh.select(*spark.table(table).columns).write.insertInto(table)
+    fresh.select(*session.table(table).columns).write.insertInto(table)
 
 
 def load_month(spark: SparkSession, raw: DataFrame, table: str, feed: feeds.Feed, year: int, month: int) -> None:
