@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
-from tripmart.plans import analyses, analyses_sql, registry, registry_sql
+from tripmart.plans import analyses, analyses_sql, registry, registry_sql, warehouse, warehouse_sql
 
 CASES = [
     ("file_month_audit", analyses.run_file_month_audit, analyses_sql.FILE_MONTH_AUDIT_SQL),
     ("monthly_base_trips", registry.run_monthly_base_trips, registry_sql.MONTHLY_BASE_TRIPS_SQL),
+    ("hourly_revenue_by_borough", warehouse.run_hourly_revenue_by_borough,
+     warehouse_sql.HOURLY_REVENUE_BY_BOROUGH_SQL),
 ]
 
 

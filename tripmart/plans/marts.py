@@ -216,3 +216,14 @@ def hourly_revenue_by_service(green_hourly: DataFrame, yellow_hourly: DataFrame,
     return joined.join(z, "zone", "inner").select(
         "hour", F.col("zone").alias("zone_id"), "green_amount", "green_number_records",
         "yellow_amount", "yellow_number_records", "zone_name", "borough", "service_zone")
+
+
+def hourly_revenue_by_borough(fact: DataFrame) -> DataFrame:
+    """Revenue and trips per pickup hour, pickup borough and service, for capacity planning.
+
+    A plain hash aggregate over the fact table: each task combines its rows
+    first, so a busy borough-hour costs no more than a quiet one.
+    """
+    return (fact.groupBy(C.truncate_hour("pickup_datetime").alias("hour"), "pickup_borough", "service_type")
+            .agg(F.sum("total_amount").cast("decimal(28,2)").alias("revenue"),
+                 F.count(F.lit(1)).alias("trips")))

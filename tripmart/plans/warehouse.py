@@ -197,3 +197,8 @@ def build_warehouse(spark: SparkSession, data_dir: str, db: str, run_checks: boo
 def run_build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every warehouse table in dependency order and report row counts."""
     return build_warehouse(spark, data_dir, catalog.job_database(spark, "warehouse"))
+
+
+def run_hourly_revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly revenue and trips per pickup borough and service."""
+    return marts.hourly_revenue_by_borough(fact_trips_plan(spark, data_dir))

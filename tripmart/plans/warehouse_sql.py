@@ -238,3 +238,8 @@ HOURLY_REVENUE_BY_SERVICE_SQL = f"""
     SELECT j.hour, j.zone AS zone_id, green_amount, green_number_records, yellow_amount,
       yellow_number_records, z.zone AS zone_name, z.borough, z.service_zone
     FROM j JOIN taxi_zones z ON j.zone = z.locationid"""
+
+HOURLY_REVENUE_BY_BOROUGH_SQL = f"""
+    SELECT date_trunc('hour', pickup_datetime) AS hour, pickup_borough, service_type,
+      CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue, count(*) AS trips
+    FROM ({FACT_TRIPS_SQL}) GROUP BY 1, 2, 3"""
