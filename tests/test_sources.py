@@ -156,3 +156,12 @@ def test_paginated_reader_with_a_function_fetch(spark):
     starts = spark.createDataFrame([(1,)], "api_page long")
     out = read_paginated(spark, function_fetch(get_page), starts, new_run_dir(spark, "fn_pages"), wave=3)
     assert sorted(r.api_page for r in out.collect()) == [1, 2, 3, 4]
+
+
+def test_paginated_reader_reads_overlapping_waves_once(spark):
+    # Made-up pages: runs 1-3 and 4-6 (3 and 6 empty); a wave of 4 from page 1 reaches into the second run.
+    pages = spark.createDataFrame(
+        [(1, '[{"a":1}]'), (2, '[{"a":2}]'), (3, "[]"), (4, '[{"a":4}]'), (5, '[{"a":5}]'), (6, "[]")],
+        "api_page long, body string")
+    out = read_paginated(spark, table_fetch(pages), run_starts(pages), new_run_dir(spark, "pages_overlap"), wave=4)
+    assert sorted(r.api_page for r in out.collect()) == [1, 2, 4, 5]

@@ -71,7 +71,7 @@ def stop_children(records: DataFrame) -> DataFrame:
                        F.col("lat").try_cast("double").alias("lat"))
 
 
-def read_ride_api(spark: SparkSession, pages: DataFrame, wave: int = 8) -> DataFrame:
+def read_ride_api(spark: SparkSession, pages: DataFrame, wave: int = 32) -> DataFrame:
     """Read every run of the stored page API in waves and return one row per record."""
     out_dir = new_run_dir(spark, "ride_pages")
     read = read_paginated(spark, table_fetch(pages), run_starts(pages), out_dir, wave=wave)

@@ -59,7 +59,8 @@ def read_paginated(spark: SparkSession, fetch: Fetch, starts: DataFrame, out_dir
     for i in range(max_waves):
         wanted = active.select("run_start", F.explode(
             F.sequence(F.col("cursor"), F.col("cursor") + (wave - 1))).alias("api_page"))
-        fetched = fetch(wanted.select("api_page")).join(wanted, "api_page")
+        # A wave may ask for a page twice when one run's wave runs past its end into the next run.
+        fetched = fetch(wanted.select("api_page").distinct()).join(wanted, "api_page")
         wave_dir = f"{out_dir}/wave_{i:05d}"
         fetched.select("run_start", "api_page", "body").write.mode("errorifexists").parquet(wave_dir)
         got = spark.read.parquet(wave_dir).withColumn("n", F.json_array_length("body"))
