@@ -79,7 +79,9 @@ def merge_insert_only(spark: SparkSession, table: str, batch: DataFrame,
         cond = cond | F.col(partition).isNull()
     target = session.table(table).filter(cond)
     fresh = new_rows(target, batch, key)
-    fresh.select(*session.table(table).columns).write.insertInto(table)
+    # Group rows by partition before writing so each month gets a few large files rather than one
+    # small file per task; adaptive execution splits a hot month over several writers.
+    fresh.select(*session.table(table).columns).hint("rebalance", partition).write.insertInto(table)
 
 
 def load_month(spark: SparkSession, raw: DataFrame, table: str, feed: feeds.Feed, year: int, month: int) -> None:
