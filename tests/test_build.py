@@ -22,3 +22,12 @@ def test_build_reports_every_table_with_reference_counts(spark, sf_small, duck_s
 def test_build_stops_on_failed_error_check(spark, odd_dir):
     with pytest.raises(quality.QualityError):
         build_warehouse(spark, odd_dir, new_database(spark, "wh_odd"))
+
+
+def test_year_filtered_marts_prune_the_stored_fact(spark, sf_tiny):
+    from tripmart.plans import marts
+    db = new_database(spark, "wh_prune")
+    build_warehouse(spark, sf_tiny, db, run_checks=False)
+    plan = marts.quarterly_revenue(spark.table(f"{db}.fact_trips"), 2019, 2020)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pickup_year" in plan

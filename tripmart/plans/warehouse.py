@@ -169,18 +169,22 @@ def build_warehouse(spark: SparkSession, data_dir: str, db: str, run_checks: boo
 
     counts = []
 
-    def write(name: str, df: DataFrame) -> DataFrame:
+    def write(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         seen = Observation(name)
-        stored = catalog.materialize_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{db}.{name}")
+        observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        if partition_by:
+            observed = observed.hint("rebalance", *partition_by)
+        stored = catalog.materialize_table(observed, f"{db}.{name}", partition_by=partition_by)
         counts.append((name, int(seen.get["rows"])))
-        return stored
+        return stored.select(*df.columns)
 
     zones = write("dim_zones", staging.dim_zones(read_zones(spark, data_dir)))
     green = write("stage_green", staging.stage_green(read_feed(spark, data_dir, feeds.GREEN)))
     yellow = write("stage_yellow", staging.stage_yellow(read_feed(spark, data_dir, feeds.YELLOW)))
     fhv = write("stage_fhv", staging.stage_fhv(read_feed(spark, data_dir, feeds.FHV)))
-    fact = write("fact_trips", marts.fact_trips(green, yellow, zones))
-    fhv_fact = write("fact_fhv_trips", marts.fact_fhv_trips(fhv, zones))
+    # Facts are partitioned by pickup year: the year-filtered marts below read only their years.
+    fact = write("fact_trips", marts.fact_trips(green, yellow, zones), ("pickup_year",))
+    fhv_fact = write("fact_fhv_trips", marts.fact_fhv_trips(fhv, zones), ("pickup_year",))
     revenue = write("monthly_zone_revenue", marts.monthly_zone_revenue(fact))
     write("quarterly_revenue", marts.quarterly_revenue(fact))
     write("monthly_fare_percentiles", marts.monthly_fare_percentiles(fact))
