@@ -165,3 +165,14 @@ def test_paginated_reader_reads_overlapping_waves_once(spark):
         "api_page long, body string")
     out = read_paginated(spark, table_fetch(pages), run_starts(pages), new_run_dir(spark, "pages_overlap"), wave=4)
     assert sorted(r.api_page for r in out.collect()) == [1, 2, 4, 5]
+
+
+def test_revenue_report_writes_one_file_and_exports(spark, sf_tiny):
+    from tripmart.plans.reports import write_revenue_report
+    out = new_run_dir(spark, "report")
+    written = write_revenue_report(spark, f"{sf_tiny}/green_trips.parquet", f"{sf_tiny}/yellow_trips.parquet",
+                                   out, export_format="csv")
+    parts = [n for n in os.listdir(out.replace("file:", "")) if n.startswith("part-")]
+    assert len(parts) == 1
+    exported = spark.read.options(header=True).csv(f"{out}_csv")
+    assert exported.count() == written.count() > 0
