@@ -42,3 +42,12 @@ def test_deduplication_reduces_before_the_shuffle(spark, sf_tiny):
 def test_python_only_in_per_partition_scoring(spark, sf_tiny):
     plan = plan_of(scoring.run_score_duration_batches(spark, sf_tiny))
     assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
+
+
+def test_nth_per_group_limits_each_group_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+    from tripmart.operators.relational import nth_per_group
+    df = spark.range(1000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
+    out = nth_per_group(df, ["k"], [F.col("v").desc()], 2)
+    assert "WindowGroupLimit" in plan_of(out) and "Partial" in plan_of(out)
+    assert sorted(tuple(r) for r in out.collect()) == [(0, 996), (1, 994), (2, 995)]

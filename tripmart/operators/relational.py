@@ -40,7 +40,12 @@ def deduplicate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def nth_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
-    """Rows ranked ``n`` (1-based) within each group; smaller groups vanish."""
+    """Rows ranked ``n`` (1-based) within each group; smaller groups vanish.
+
+    Spark plans this with a partial window-group limit before the shuffle:
+    each map task keeps at most ``n`` rows per group, so a hot group is cut
+    down before it reaches one task.
+    """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == n).drop("__rn")
 
