@@ -159,9 +159,9 @@ def stored_models(spark: SparkSession, data_dir: str, names: Sequence[str]) -> d
             plans[name]().write.format("parquet").saveAsTable(f"{db}.{name}")
             out[name] = spark.table(f"{db}.{name}")
     if "monthly_zone_revenue" in names:
-        fact = marts.fact_trips(out.get("stage_green") or staging.stage_green(green),
-                                out.get("stage_yellow") or staging.stage_yellow(yellow),
-                                staging.dim_zones(zones))
+        g = out["stage_green"] if "stage_green" in out else staging.stage_green(green)
+        y = out["stage_yellow"] if "stage_yellow" in out else staging.stage_yellow(yellow)
+        fact = marts.fact_trips(g, y, staging.dim_zones(zones))
         marts.monthly_zone_revenue(fact).write.format("parquet").saveAsTable(f"{db}.monthly_zone_revenue")
         out["monthly_zone_revenue"] = spark.table(f"{db}.monthly_zone_revenue")
     return out
