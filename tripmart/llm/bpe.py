@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.llm.rows import read_documents
 from tripmart.llm.tokens import byte_characters
 
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # Characters that Python alone takes for white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 REMEMBERED = 600_000
