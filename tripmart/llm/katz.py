@@ -22,8 +22,8 @@ from tripmart.session import shared_dir
 
 BLOCK_BYTES = 1 << 22
 ENTRIES_PER_BUCKET = 2_000_000
-# Hashes of the marks for a text's end and beginning.
-END, BEGIN = np.uint64(0x5EED0E4D), np.uint64(0x5EED0B61)
+# Hashes of the marks for a text's end and beginning; the latter comes before all words.
+END, BEGIN = np.uint64(0x5EED0E4D), np.uint64(0)
 # Counts above this are trusted as they are.
 TRUSTED = 5
 ADDED = 0.1
@@ -50,8 +50,12 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
+def by_frequency(occurs: np.ndarray) -> np.ndarray:
+    return np.argsort(-occurs.astype(np.int64), kind="stable")
+
+
 def token_blocks(docs: DataFrame, learns: str) -> DataFrame:
-    """Texts in blocks: their ids and ends, tokens as places in the block's list of words, and that list with training counts."""
+    """Texts in blocks: their ids and ends, tokens as numbers by frequency, and the words' hashes with how often they occur, in all and in held-out texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -66,19 +70,23 @@ def token_blocks(docs: DataFrame, learns: str) -> DataFrame:
                 taught = np.repeat(learn[at:at + number], np.diff(ends, prepend=0))
                 listed, places = np.unique(tokens, return_inverse=True)
                 counts = np.bincount(places, taught, len(listed)).astype(np.uint32)
+                # Frequent words get small numbers, which take little room.
+                occurs = np.bincount(places, minlength=len(listed)).astype(np.uint32)
+                number_of = np.empty(len(listed), np.uint32)
+                number_of[by_frequency(occurs)] = np.arange(len(listed))
                 row = [block, ids.slice(at, number), ends, learn[at:at + number].astype(np.int64), len(tokens), int(counts.sum()),
-                       squeeze(places.astype(np.uint32)), squeeze(steps(listed)), squeeze(counts)]
+                       squeeze(number_of[places]), squeeze(steps(listed)), squeeze(occurs), squeeze(occurs - counts)]
                 kinds = [pa.int64(), pa.list_(ids.type), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.int64(),
-                         pa.binary(), pa.binary(), pa.binary()]
+                         *[pa.binary()] * 4]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([v.to_pylist() if isinstance(v, pa.Array) else v], k) for v, k in zip(row, kinds)],
-                    ["block", "ids", "ends", "learns", "tokens", "taught", "places", "words", "counts"])
+                    ["block", "ids", "ends", "learns", "tokens", "taught", "numbers", "words", "occurs", "held"])
                 block, at = block + 1, at + number
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", learns).mapInArrow(
         run, f"block long, ids array<{id_type}>, ends array<long>, learns array<long>, tokens long, taught long, "
-             "places binary, words binary, counts binary")
+             "numbers binary, words binary, occurs binary, held binary")
 
 
 def count_words(blocks: DataFrame, buckets: int) -> DataFrame:
@@ -86,8 +94,8 @@ def count_words(blocks: DataFrame, buckets: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                words, counts = np.cumsum(expand(words, np.uint64), dtype=np.uint64), expand(counts, np.uint32)
+            for block, words, occurs, held in zip(*(c.to_pylist() for c in batch.columns)):
+                words, counts = np.cumsum(expand(words, np.uint64), dtype=np.uint64), expand(occurs, np.uint32) - expand(held, np.uint32)
                 cuts = np.searchsorted(bucket_of(words, buckets), np.arange(buckets + 1))
                 used = np.flatnonzero(np.diff(cuts))
                 yield pa.RecordBatch.from_arrays([
@@ -104,29 +112,25 @@ def count_words(blocks: DataFrame, buckets: int) -> DataFrame:
         return pa.table({"block": table.column("block"), "bucket": table.column("bucket"),
                          "known": pa.array([int((total > 0).sum())] * len(words), pa.int64()), "answer": pa.array([squeeze(o) for o in own], pa.binary())})
 
-    return (blocks.select("block", "words", "counts").mapInArrow(ask, "bucket long, block long, words binary, counts binary")
+    return (blocks.select("block", "words", "occurs", "held").mapInArrow(ask, "bucket long, block long, words binary, counts binary")
             .groupBy("bucket").applyInArrow(answer, "block long, bucket long, known long, answer binary"))
 
 
-def _pairs(words: np.ndarray, places: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (word before, word) pairs of a block in order of the first's hash, as places in its words, and each token's pair.
+def _pairs(places: np.ndarray, ends: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct (word before, word) pairs of a block in order, and each token's pair.
 
-    The place before the first word stands for a text's beginning; ``words`` starts with that mark.
+    The word before is 0 for a text's beginning, else one more than its place among the block's words.
     """
     before = np.concatenate([[0], places[:-1] + 1])
     before[np.concatenate([[0], ends[:-1]])] = 0
-    order = np.argsort(words)
-    rank = np.empty(len(words), np.int64)
-    rank[order] = np.arange(len(words))
-    pairs, own = np.unique(rank[before] * len(words) + places, return_inverse=True)
-    return order[pairs // len(words)], pairs % len(words), own
+    pairs, own = np.unique(before * words + places, return_inverse=True)
+    return pairs // words, pairs % words, own
 
 
-def _opened(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words (after the mark of the beginning), places and ends of the one block in a table."""
-    words = np.cumsum(expand(table.column("words")[0].as_py(), np.uint64), dtype=np.uint64)
-    return (np.concatenate([[BEGIN], words]), expand(table.column("places")[0].as_py(), np.uint32).astype(np.int64),
-            table.column("ends")[0].values.to_numpy())
+def _opened(table: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
+    """Places of the tokens in the words of the one block in a table, the texts' ends, and the number of words."""
+    order = by_frequency(expand(table.column("occurs")[0].as_py(), np.uint32))
+    return (order[expand(table.column("numbers")[0].as_py(), np.uint32)], table.column("ends")[0].values.to_numpy(), len(order))
 
 
 def _answers(table: pa.Table, kind: type) -> np.ndarray:
@@ -167,9 +171,10 @@ def score_pairs(blocks: DataFrame, singles: DataFrame, buckets: int, total: int,
     """For each block and bucket, log10 P(word | word before) of the block's distinct pairs."""
 
     def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
-        words, places, ends = _opened(block)
+        places, ends, number = _opened(block)
+        words = np.concatenate([[BEGIN], np.cumsum(expand(block.column("words")[0].as_py(), np.uint64), dtype=np.uint64)])
         own = _answers(answers, np.uint64)
-        before, word, pair = _pairs(words, places, ends)
+        before, word, pair = _pairs(places, ends, number)
         learns = np.repeat(block.column("learns")[0].values.to_numpy(), np.diff(ends, prepend=0))
         counts = np.bincount(pair, learns, len(before)).astype(np.uint32)
         cuts = np.searchsorted(bucket_of(words[before], buckets), np.arange(buckets + 1))
@@ -199,7 +204,7 @@ def score_pairs(blocks: DataFrame, singles: DataFrame, buckets: int, total: int,
         return pa.table({"block": table.column("block"), "bucket": table.column("bucket"),
                          "answer": pa.array([squeeze(b) for b in np.split(back, sizes)], pa.binary())})
 
-    return (blocks.groupBy("block").cogroup(singles.groupBy("block"))
+    return (blocks.select("block", "ends", "learns", "numbers", "words", "occurs").groupBy("block").cogroup(singles.groupBy("block"))
             .applyInArrow(ask, "bucket long, block long, before binary, word binary, counts binary, singles binary")
             .groupBy("bucket").applyInArrow(answer, "block long, bucket long, answer binary"))
 
@@ -216,7 +221,7 @@ def score_texts(docs: DataFrame, learns, id_col: str = "doc_id", text_col: str =
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     blocks = token_blocks(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), learns.alias("learns")), "learns")
-    blocks = blocks.repartition("block").checkpoint()
+    blocks = blocks.checkpoint()
     size = blocks.agg(F.sum("tokens").alias("tokens"), F.sum("taught").alias("taught")).first()
     if not size["tokens"]:
         return docs.sparkSession.createDataFrame([], schema)
@@ -227,10 +232,10 @@ def score_texts(docs: DataFrame, learns, id_col: str = "doc_id", text_col: str =
     answers = singles.select("block", "bucket", "answer", F.lit(1).alias("size")).union(pairs.withColumn("size", F.lit(2)))
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        words, places, ends = _opened(block)
+        places, ends, number = _opened(block)
         size = answers.column("size").to_numpy()
         own = _answers(answers.filter(pa.array(size == 1)), np.uint64)[places]
-        logs = _answers(answers.filter(pa.array(size == 2)), np.float32)[_pairs(words, places, ends)[2]]
+        logs = _answers(answers.filter(pa.array(size == 2)), np.float32)[_pairs(places, ends, number)[2]]
         texts = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
         each = lambda values: np.bincount(texts, values, len(ends))
         single = np.log10((own + ADDED) / (total + ADDED * (known + 1)))
@@ -238,7 +243,7 @@ def score_texts(docs: DataFrame, learns, id_col: str = "doc_id", text_col: str =
                          "n_known": pa.array(each(own > 0).astype(np.int64)), "train_tokens": pa.array([total] * len(ends), pa.int64()),
                          "base_score": pa.array(each(single)), "score": pa.array(each(logs.astype(float)))})
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, schema)
+    return blocks.select("block", "ids", "ends", "numbers", "occurs").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, schema)
 
 
 def run_score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
