@@ -71,6 +71,7 @@ def spark_rows(df):
 def duck_rows(con, sql, columns):
     rel = con.sql(sql)
     names = rel.columns
+    assert sorted(names) == sorted(columns), f"columns {columns} != {names}"
     idx = [names.index(c) for c in columns]
     return [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
 

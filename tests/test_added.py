@@ -1,4 +1,4 @@
-"""Queries beyond the course material: file-month audit and trips by licence status at pickup."""
+"""File-month audit, late deliveries, and trips by licence status at pickup."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from tests.oracle import assert_same
 from tripmart.plans import analyses, analyses_sql, registry, registry_sql, warehouse, warehouse_sql
 
 CASES = [
+    ("late_delivery_report", analyses.run_late_delivery_report, analyses_sql.LATE_DELIVERY_REPORT_SQL),
     ("file_month_audit", analyses.run_file_month_audit, analyses_sql.FILE_MONTH_AUDIT_SQL),
     ("monthly_base_trips", registry.run_monthly_base_trips, registry_sql.MONTHLY_BASE_TRIPS_SQL),
     ("hourly_revenue_by_borough", warehouse.run_hourly_revenue_by_borough,

@@ -160,3 +160,97 @@ def test_file_stats_report_bytes_and_rows(spark, sf_tiny):
     out = file_stats(spark.read.parquet(f"{sf_tiny}/green_trips.parquet")).collect()
     assert len(out) == 1 and out[0].file_bytes > 0 and out[0].rows == spark.read.parquet(
         f"{sf_tiny}/green_trips.parquet").count()
+
+
+# Messages, pages and columns that used to lose or change rows ------------------------------
+
+
+def _message(trip, amount, pickup="2020-03-08 02:30:00"):
+    return f'{{"trip_id": {trip}, "service": "green", "vendor_id": 1, "pickup_datetime": "{pickup}", "pulocation_id": 7, "total_amount": {amount}}}'
+
+
+def test_earliest_delivery_stays_when_it_arrives_last(spark, tmp_path):
+    import datetime as dt
+
+    from tripmart import feeds
+    from tripmart.session import new_database
+    from tripmart.streaming import events
+    folder, table = str(tmp_path), f"{new_database(spark, 'test_order')}.trips"
+    for day, amount in ((12, 5.0), (9, 7.0), (11, 6.0)):
+        rows = [("green-1", _message(1, amount), dt.datetime(2020, 3, day))]
+        spark.createDataFrame(rows, feeds.TRIP_EVENTS_SCHEMA).write.mode("append").parquet(f"{folder}/trip_events.parquet")
+        got = events.dedup_stream(spark, folder, f"{folder}/work", table).collect()
+    assert [(r.trip_id, r.total_amount, r.event_ts.day) for r in got] == [(1, 7.0, 9)]
+
+
+def test_messages_in_a_folder_of_part_files_are_all_read(spark, sf_tiny, tmp_path):
+    from tripmart.streaming import events
+    table = spark.read.parquet(f"{sf_tiny}/trip_events.parquet")
+    table.repartition(3).write.parquet(f"{tmp_path}/trip_events.parquet")
+    decoded, quarantined = events.decode_stream(spark, str(tmp_path), f"{tmp_path}/work")
+    assert decoded.count() + quarantined.count() == table.count() > 0
+
+
+def test_only_whole_json_objects_count(spark):
+    from tripmart.operators.nested import is_json_object
+    texts = ['{"a":1}', ' {"a":1}\n', "{}", '{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1}}', "[1]", '{"a":', "", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(is_json_object("t")).collect()
+    assert [r[0] for r in got] == [True, True, True] + [False] * 7
+
+
+def test_times_and_large_integers_keep_their_value(spark):
+    from tripmart.functions import columns as C
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("SELECT '2020-03-08 02:30:00' AS t, '2020-02-31 00:00:00' AS no, 9007199254740993 AS n").select(
+            C.parse_timestamp("t").cast("string"), C.parse_timestamp("no"), C.coerce_long("n"),
+            C.hour_of_instant(C.as_instant(C.parse_timestamp("t"))).cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2020-03-08 02:30:00", None, 9007199254740993, "2020-03-08 02:00:00")
+
+
+def test_a_run_ends_at_a_missing_page(spark, tmp_path):
+    from tripmart.sources.pages import read_paginated, run_starts, table_fetch
+    pages = spark.createDataFrame([(p, "[1]") for p in (1, 2, 4, 5)] + [(6, "[]")], "api_page long, body string")
+    got = read_paginated(spark, table_fetch(pages), run_starts(pages), str(tmp_path / "out"), wave=2)
+    assert sorted(r.api_page for r in got.collect()) == [1, 2, 4, 5]
+
+
+def test_refresh_keeps_other_months_without_the_session_setting(spark, sf_tiny):
+    from tripmart.plans import incremental, marts, staging
+    from tripmart.session import new_database
+    from tripmart.sources.tables import read_feed, read_zones
+    fact = marts.fact_trips(staging.stage_green(read_feed(spark, sf_tiny, "green")),
+                            staging.stage_yellow(read_feed(spark, sf_tiny, "yellow")), staging.dim_zones(read_zones(spark, sf_tiny)))
+    table, setting = f"{new_database(spark, 'test_static')}.mart", "spark.sql.sources.partitionOverwriteMode"
+    incremental.write_revenue_mart(spark, fact, table)
+    before, mode = spark.table(table).count(), spark.conf.get(setting)
+    spark.conf.set(setting, "static")
+    try:
+        assert incremental.refresh_months(spark, table, fact, ["2019-01", None]).count() == before
+        assert spark.conf.get(setting) == "static"
+        emptied = incremental.refresh_months(spark, table, fact.filter("false"), ["2019-01", None])
+        assert 0 < emptied.count() < before and emptied.filter("revenue_month = '2019-01-01'").count() == 0
+    finally:
+        spark.conf.set(setting, mode)
+
+
+def test_every_month_has_its_number_of_files(spark, sf_small, tmp_path):
+    import glob
+
+    from tripmart.plans.storage import csv_to_parquet
+    from tripmart.sources.tables import read_feed
+    csv_to_parquet(read_feed(spark, sf_small, "green"), str(tmp_path / "out"), files_per_month=4)
+    months = glob.glob(f"{tmp_path}/out/year=*/month=*")
+    assert months and all(len(glob.glob(f"{m}/*.parquet")) == 4 for m in months)
+
+
+def test_missing_model_input_gets_the_training_mean(spark, sf_small):
+    from tripmart.plans import tips
+    model, _, features = tips.trained_model(spark, sf_small)
+    imputer = next(s for s in model.stages if type(s).__name__ == "ImputerModel")
+    mean = imputer.surrogateDF.first()["__num_passenger_count"]
+    got = model.transform(features.filter("passenger_count IS NULL")).select("__imp_passenger_count").distinct().collect()
+    assert mean > 1 and [round(r[0], 9) for r in got] == [round(mean, 9)]

@@ -107,39 +107,39 @@ class Feed:
 
 
 _COMMON_DESCRIPTIONS = {
-    "unique_row_id": "Fingerprint of vendor or base, pickup and dropoff time and locations",
-    "filename": "Monthly source file the row was delivered in",
-    "VendorID": "Technology provider that supplied the record",
-    "passenger_count": "Number of passengers reported by the driver",
-    "trip_distance": "Trip distance in miles reported by the taximeter",
-    "RatecodeID": "Final rate code in effect at the end of the trip",
-    "store_and_fwd_flag": "Y if the record was held in vehicle memory before sending",
-    "PULocationID": "Taxi zone where the meter was engaged",
-    "DOLocationID": "Taxi zone where the meter was disengaged",
-    "payment_type": "Numeric code of how the passenger paid",
-    "fare_amount": "Time-and-distance fare calculated by the meter",
-    "extra": "Miscellaneous extras and surcharges",
-    "mta_tax": "MTA tax triggered by the metered rate",
-    "tip_amount": "Tip amount; credit card tips only",
-    "tolls_amount": "Total amount of all tolls paid in the trip",
-    "ehail_fee": "E-hail fee",
-    "improvement_surcharge": "Improvement surcharge assessed at flag drop",
-    "total_amount": "Total amount charged to passengers, cash tips excluded",
-    "congestion_surcharge": "Congestion surcharge",
-    "trip_type": "1 street-hail, 2 dispatch",
-    "lpep_pickup_datetime": "Date and time the meter was engaged",
-    "lpep_dropoff_datetime": "Date and time the meter was disengaged",
-    "tpep_pickup_datetime": "Date and time the meter was engaged",
-    "tpep_dropoff_datetime": "Date and time the meter was disengaged",
-    "dispatching_base_num": "Licence number of the base that dispatched the trip",
-    "pickup_datetime": "Date and time of the pickup",
-    "dropOff_datetime": "Date and time of the dropoff",
-    "dropoff_datetime": "Date and time of the dropoff",
-    "PUlocationID": "Taxi zone of the pickup",
-    "DOlocationID": "Taxi zone of the dropoff",
-    "SR_Flag": "Shared-ride flag",
-    "Affiliated_base_number": "Base the vehicle is affiliated with",
-    "hvfhs_license_num": "Licence number of the high-volume company",
+    "unique_row_id": "Hash that names a trip: who drove it, when, and between which zones",
+    "filename": "CSV file of the month in which the row arrived",
+    "VendorID": "Company whose equipment sent the row; missing on about one row in a hundred",
+    "passenger_count": "How many people rode along; not always known",
+    "trip_distance": "Miles driven; a few values are absurdly large",
+    "RatecodeID": "Tariff code; 99 stands for none given",
+    "store_and_fwd_flag": "Y where the row was sent later, N where it was sent at once",
+    "PULocationID": "Id of the zone where the ride began, as in taxi_zones",
+    "DOLocationID": "Id of the zone where the ride ended, as in taxi_zones",
+    "payment_type": "Way of paying, as a code that payment_type_description spells out",
+    "fare_amount": "Price of the ride before extras, in dollars; refunds are negative",
+    "extra": "Sum of small additions to the fare, in dollars",
+    "mta_tax": "Transit tax, in dollars",
+    "tip_amount": "Tip in dollars; what the tip model predicts",
+    "tolls_amount": "Road and bridge tolls, in dollars",
+    "ehail_fee": "Fee for booking by app; never filled",
+    "improvement_surcharge": "Fixed amount per ride that pays for better cabs, in dollars",
+    "total_amount": "What the rider was billed, in dollars; may differ from the sum of its parts by a cent",
+    "congestion_surcharge": "Charge for driving in crowded areas, in dollars; empty in 2019",
+    "trip_type": "How the cab was found: 1 on the street, 2 by a call",
+    "lpep_pickup_datetime": "Start of the ride, local wall clock",
+    "lpep_dropoff_datetime": "End of the ride, local wall clock",
+    "tpep_pickup_datetime": "Start of the ride, local wall clock",
+    "tpep_dropoff_datetime": "End of the ride, local wall clock",
+    "dispatching_base_num": "Base that sent the car, B and five digits, as in base_registry",
+    "pickup_datetime": "Start of the ride, local wall clock",
+    "dropOff_datetime": "End of the ride, local wall clock",
+    "dropoff_datetime": "End of the ride, local wall clock",
+    "PUlocationID": "Id of the zone where the ride began; empty on every fourth row",
+    "DOlocationID": "Id of the zone where the ride ended; empty on every eighth row",
+    "SR_Flag": "Set where strangers shared the car",
+    "Affiliated_base_number": "Base that the car belongs to",
+    "hvfhs_license_num": "Licence of the ride-hailing company",
 }
 
 GREEN = Feed("green", "green_trips", GREEN_COLUMNS, "lpep_pickup_datetime", "lpep_dropoff_datetime",

@@ -106,7 +106,7 @@ def base_id(base_num: str | Column) -> Column:
     padded, never truncated, and NULL stays NULL.
     """
     b = col_of(base_num)
-    n = F.substring(b, 2, 1 << 20).cast("long")
+    n = F.substr(b, F.lit(2)).cast("long")
     prefix = F.when(n % 7 == 0, "s/").when(n % 3 == 0, "a/").otherwise("e/")
     return F.when(n.isNotNull(), F.concat(prefix, F.format_string("%03x", n)))
 
@@ -145,7 +145,8 @@ def trip_hours(start: str | Column, end: str | Column) -> Column:
 def coerce_long(c: str | Column) -> Column:
     """64-bit integer, truncated toward zero; NULL, NaN and unparseable text give 0."""
     d = col_of(c).try_cast("double")
-    return F.coalesce(F.when(~F.isnan(d), d).try_cast("long"), F.lit(0).cast("long"))
+    # Whole numbers are read as such first: a double holds only 53 bits of them.
+    return F.coalesce(col_of(c).try_cast("long"), F.when(~F.isnan(d), d).try_cast("long"), F.lit(0).cast("long"))
 
 
 def cast_strict(c: str | Column, dtype: str) -> Column:
@@ -174,10 +175,30 @@ def format_month(ts: str | Column) -> Column:
 
 
 def parse_timestamp(c: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Parse text to ``timestamp_ntz``; unparseable text gives NULL."""
+    """Parse text to ``timestamp_ntz``; unparseable text gives NULL.
+
+    The standard format is read without a time zone, so no hour is lost where
+    the session's zone changes to summer time.
+    """
+    if fmt == "yyyy-MM-dd HH:mm:ss":
+        whole = col_of(c).rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+        return F.when(whole, col_of(c).try_cast("timestamp_ntz"))
     return F.try_to_timestamp(col_of(c), F.lit(fmt)).cast("timestamp_ntz")
 
 
+def as_instant(wall_clock: str | Column) -> Column:
+    """A wall-clock time, to the second, as the instant at which UTC clocks show it, whatever the session's zone."""
+    t = col_of(wall_clock)
+    return F.timestamp_seconds(F.unix_date(F.to_date(t)).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t))
+
+
+def hour_of_instant(instant: str | Column) -> Column:
+    """The wall-clock hour that UTC clocks show at an instant, whatever the session's zone."""
+    hours = F.floor(F.unix_seconds(col_of(instant)) / 3600)
+    day = F.date_from_unix_date(F.floor(hours / 24).cast("int"))
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.pmod(hours, F.lit(24)).cast("int"), F.lit(0), F.lit(0))
+
+
 def first_digits(c: str | Column) -> Column:
     """The first run of digits in a text, NULL when there is none."""
     return F.regexp_substr(col_of(c), F.lit(r"[0-9]+"))

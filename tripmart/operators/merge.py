@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.relational import bounded_broadcast, deduplicate
+from tripmart.operators.relational import deduplicate
 
 
 def new_rows(target: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Batch rows whose key is not in the target; repeats inside the batch all stay."""
     keys = [key] if isinstance(key, str) else list(key)
-    return batch.join(target.select(*keys).distinct(), keys, "left_anti")
+    return batch.join(target.select(*keys), keys, "left_anti")
 
 
 def earliest_file_rows(df: DataFrame, key: str = "unique_row_id", file_col: str = "filename") -> DataFrame:
@@ -58,7 +58,7 @@ def scd2(snapshots: DataFrame, key: str, as_of: str, tracked: Sequence[str]) ->
     dates = rows.select(as_of).distinct()
     nxt = dates.withColumn("__next", F.lead(as_of).over(Window.orderBy(as_of)))
     prv = dates.withColumn("__prev_global", F.lag(as_of).over(Window.orderBy(as_of)))
-    r = rows.join(bounded_broadcast(nxt), as_of).join(bounded_broadcast(prv), as_of)
+    r = rows.join(nxt, as_of).join(prv, as_of)
     w = Window.partitionBy(key).orderBy(as_of)
     same = F.lit(True)
     for c in tracked:
@@ -71,6 +71,6 @@ def scd2(snapshots: DataFrame, key: str, as_of: str, tracked: Sequence[str]) ->
     versions = r.groupBy(key, "__version").agg(
         F.min(as_of).alias("valid_from"), F.max(as_of).alias("__last"),
         F.max_by(F.struct(*tracked), F.col(as_of)).alias("__vals"))
-    versions = versions.join(bounded_broadcast(nxt.withColumnRenamed(as_of, "__last")), "__last")
+    versions = versions.join(nxt.withColumnRenamed(as_of, "__last"), "__last")
     return versions.select(key, *[F.col("__vals")[c].alias(c) for c in tracked],
                            "valid_from", F.col("__next").alias("valid_to"))

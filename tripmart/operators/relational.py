@@ -7,22 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it provably holds at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    The check reads at most ``max_rows + 1`` rows of the (small) side, so it is
-    bounded whatever the input; beyond the bound the planner picks a sort-merge
-    join and adaptive execution handles skew.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def deduplicate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One whole row per key: the row whose remaining columns are greatest.
 
@@ -105,10 +89,10 @@ def attach_zones(trips: DataFrame, zones: DataFrame, pickup: str = "pickup_locat
                  dropoff: str = "dropoff_locationid") -> DataFrame:
     """Inner-join the zone dimension as pickup and as dropoff, both with a known borough.
 
-    The dimension is filtered once and broadcast (its size is checked), so the
-    trip side is never shuffled for the lookup, skewed zones included.
+    The planner broadcasts the small zone table, so trips are not shuffled for
+    the lookup, skewed zones included.
     """
-    z = bounded_broadcast(known_zones(zones).select("locationid", "borough", "zone"))
+    z = known_zones(zones).select("locationid", "borough", "zone")
     pu = z.select(F.col("locationid").alias("__pu_id"), F.col("borough").alias("pickup_borough"),
                   F.col("zone").alias("pickup_zone"))
     do = z.select(F.col("locationid").alias("__do_id"), F.col("borough").alias("dropoff_borough"),

@@ -83,3 +83,19 @@ def _audit(feed: str, table: str, pickup: str) -> str:
 FILE_MONTH_AUDIT_SQL = " UNION ALL ".join([
     _audit("green", "green_trips", "lpep_pickup_datetime"), _audit("yellow", "yellow_trips", "tpep_pickup_datetime"),
     _audit("fhv", "fhv_trips", "pickup_datetime"), _audit("hvfhv", "hvfhv_trips", "pickup_datetime")])
+
+
+def _late(feed: str, table: str, vendor: str, pickup: str, dropoff: str, start: str, end: str) -> str:
+    key = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in (vendor, pickup, dropoff, start, end))
+    return f"""
+    SELECT '{feed}' AS feed, filename, count_if(late) AS late_rows, count_if(late AND first < filename) AS already_loaded
+    FROM (SELECT filename, min(filename) OVER (PARTITION BY {key}) AS first,
+            coalesce({pickup} < TRY_CAST(regexp_extract(filename, '(\\d{{4}}-\\d{{2}})', 1) || '-01' AS TIMESTAMP), false) AS late
+          FROM {table})
+    GROUP BY filename"""
+
+
+LATE_DELIVERY_REPORT_SQL = " UNION ALL ".join([
+    _late("yellow", "yellow_trips", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"),
+    _late("green", "green_trips", "VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID", "DOLocationID"),
+    _late("fhv", "fhv_trips", "dispatching_base_num", "pickup_datetime", "dropOff_datetime", "PUlocationID", "DOlocationID")])

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import columns as C
 from tripmart.plans import marts
+from tripmart.session import shared_dir
+from tripmart.sources.catalog import drop_partition, overwrite_partitions
 
 MONTH_KEY = "month_key"
 
@@ -31,8 +33,7 @@ def touched_months(batch_raw: DataFrame, pickup: str) -> list[str | None]:
 def refresh_months(spark: SparkSession, table: str, fact_all: DataFrame, months: Sequence[str]) -> DataFrame:
     """Recompute the mart for ``months`` from all fact rows and overwrite only those partitions.
 
-    Dynamic partition overwrite replaces the partitions present in the new
-    rows and leaves every other month as written.
+    Other months are left as written; a month without any rows left is removed.
     """
     if months:
         month = C.format_month("pickup_datetime")
@@ -40,7 +41,11 @@ def refresh_months(spark: SparkSession, table: str, fact_all: DataFrame, months:
         cond = month.isin(known) if known else F.lit(False)
         if len(known) < len(months):
             cond = cond | month.isNull()
-        fresh = _with_key(marts.monthly_zone_revenue(fact_all.filter(cond)))
-        (fresh.select(*spark.table(table).columns).write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(table, overwrite=True))
+        shared_dir(spark)
+        fresh = _with_key(marts.monthly_zone_revenue(fact_all.filter(cond))).checkpoint()
+        overwrite_partitions(fresh, table)
+        left = {r[0] for r in fresh.select(MONTH_KEY).distinct().collect()}
+        for m in set(months) - left:
+            drop_partition(spark, table, MONTH_KEY, m)
+        spark.catalog.refreshTable(table)
     return spark.table(table).drop(MONTH_KEY)

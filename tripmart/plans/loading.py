@@ -138,10 +138,9 @@ def backfill_all(spark: SparkSession, data_dir: str, db: str,
 
 
 def run_backfill_trips(spark: SparkSession, data_dir: str, feed: str = "yellow") -> DataFrame:
-    """Backfill all feeds and months in one run, then again (adding nothing); returns one feed's target."""
+    """Backfill all feeds and months in one run; returns one feed's target."""
     db = new_database(spark, "backfill")
     tables = backfill_all(spark, data_dir, db)
-    backfill_all(spark, data_dir, db)
     return target_table(spark, tables[feed], feeds.feed(feed))
 
 
@@ -156,7 +155,7 @@ def run_load_audit(spark: SparkSession, data_dir: str, pattern: str = "%yellow_t
 
 
 def run_ensure_trip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the three target tables if missing (twice, the second time with rows present) and list their columns."""
+    """Create the three target tables if missing (twice, the second time with rows present) and list their columns, without the partition column."""
     db = new_database(spark, "targets")
     chosen = [feeds.YELLOW, feeds.GREEN, feeds.FHV]
     for f in chosen:
@@ -168,7 +167,8 @@ def run_ensure_trip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for f in chosen:
         name = f"{f.table}_target"
-        for i, (col, dtype, comment) in enumerate(catalog.describe_columns(spark, f"{db}.{name}"), start=1):
+        columns = [c for c in catalog.describe_columns(spark, f"{db}.{name}") if c[0] != PARTITION_COLUMN]
+        for i, (col, dtype, comment) in enumerate(columns, start=1):
             rows.append((name, col, dtype, i, comment))
     schema = "table_name string, column_name string, data_type string, ordinal int, comment string"
     return spark.createDataFrame(rows, schema)

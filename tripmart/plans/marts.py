@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart import feeds
 from tripmart.functions import columns as C
-from tripmart.operators.relational import (attach_zones, bounded_broadcast, deduplicate,
+from tripmart.operators.relational import (attach_zones, deduplicate,
                                            percentiles_by, union_common_columns, union_tagged)
 from tripmart.plans.staging import STAGING_COLUMNS
 
@@ -211,8 +211,8 @@ def hourly_revenue_by_service(green_hourly: DataFrame, yellow_hourly: DataFrame,
     y = yellow_hourly.select("hour", "zone", F.col("amount").alias("yellow_amount"),
                              F.col("number_records").alias("yellow_number_records"))
     joined = g.join(y, ["hour", "zone"], "full_outer")
-    z = bounded_broadcast(zones.select(F.col("locationid").alias("zone"),
-                                       F.col("zone").alias("zone_name"), "borough", "service_zone"))
+    z = zones.select(F.col("locationid").alias("zone"),
+                                       F.col("zone").alias("zone_name"), "borough", "service_zone")
     return joined.join(z, "zone", "inner").select(
         "hour", F.col("zone").alias("zone_id"), "green_amount", "green_number_records",
         "yellow_amount", "yellow_number_records", "zone_name", "borough", "service_zone")

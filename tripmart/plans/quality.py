@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart import feeds
-from tripmart.operators.relational import bounded_broadcast
 from tripmart.plans import marts, staging
 from tripmart.session import new_database
 from tripmart.sources.tables import read_feed, read_zones
@@ -35,7 +34,7 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
 
 def check_relationship(df: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows whose non-NULL value has no parent row."""
-    keys = bounded_broadcast(parent.select(F.col(parent_key).alias("__parent")).distinct())
+    keys = parent.select(F.col(parent_key).alias("__parent")).distinct()
     return df.filter(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("__parent"), "left_anti")
 
 
@@ -85,7 +84,7 @@ def _row_checks(model_name: str, model: DataFrame, checks: Sequence[Check], zone
     Relationship lookups are size-checked broadcast joins that only flag rows;
     the counts are conditional aggregates, reshaped into one row per check.
     """
-    keys = bounded_broadcast(zones.select(F.col("locationid").alias("__key")).distinct())
+    keys = zones.select(F.col("locationid").alias("__key")).distinct()
     flagged = model
     conds = []
     for i, c in enumerate(checks):

@@ -17,7 +17,8 @@ def apply_snapshots(spark: SparkSession, registry: DataFrame, table: str) -> Dat
     """Merge each snapshot, oldest first, into ``table`` as an upsert by exact base number.
 
     Every merged state is written as the table's new contents before the next
-    snapshot is applied, so each step starts from stored files.
+    snapshot is applied, so each step starts from stored files.  Only the last
+    state is kept.
     """
     dates = [r[0] for r in registry.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
     current = None
@@ -27,9 +28,11 @@ def apply_snapshots(spark: SparkSession, registry: DataFrame, table: str) -> Dat
         name = f"{table}_v{i:04d}"
         merged.write.format("parquet").saveAsTable(name)
         current = spark.table(name)
+        if i:
+            spark.sql(f"DROP TABLE {table}_v{i - 1:04d}")
     if current is None:
         return registry.select(*REGISTRY_COLUMNS).limit(0)
-    current.write.format("parquet").saveAsTable(table)
+    spark.sql(f"ALTER TABLE {name} RENAME TO {table}")
     return spark.table(table)
 
 
@@ -66,10 +69,9 @@ def monthly_base_trips(fhv: DataFrame, registry: DataFrame) -> DataFrame:
     hot bases included, is never shuffled for the lookup; trips of a base with
     no version in force keep a NULL status.
     """
-    from tripmart.operators.relational import bounded_broadcast
     reg = registry.withColumn("base_num", base_key("base_num"))
-    history = bounded_broadcast(base_history(reg).select(
-        F.col("base_num").alias("__base"), "license_status", "valid_from", "valid_to"))
+    history = base_history(reg).select(
+        F.col("base_num").alias("__base"), "license_status", "valid_from", "valid_to")
     trips = (fhv.filter(F.col("dispatching_base_num").isNotNull())
              .select(base_key("dispatching_base_num").alias("base_num"),
                      F.to_date("pickup_datetime").alias("__day"),

@@ -78,7 +78,11 @@ def read_ride_api(spark: SparkSession, pages: DataFrame, wave: int = 32) -> Data
     return explode_pages(read)
 
 
-def evolve_in_batches(spark: SparkSession, records: DataFrame, table: str, batch_pages: int = 50) -> DataFrame:
+# Batches of a load that isn't told how many pages to take at a time.
+BATCHES = 8
+
+
+def evolve_in_batches(spark: SparkSession, records: DataFrame, table: str, batch_pages: int | None = None) -> DataFrame:
     """Append records batch by batch (in page order) to one flat table that grows new columns.
 
     A batch carries only the top-level fields present in its records; a column
@@ -89,6 +93,8 @@ def evolve_in_batches(spark: SparkSession, records: DataFrame, table: str, batch
     if bounds["lo"] is None:
         return spark.createDataFrame([], flatten_records(records.limit(0)).schema)
     lo = bounds["lo"]
+    # The number of batches stays the same as pages grow.
+    batch_pages = batch_pages or (bounds["hi"] - lo) // BATCHES + 1
     while lo <= bounds["hi"]:
         batch = records.filter(F.col("api_page").between(lo, lo + batch_pages - 1))
         present = {r[0].lower() for r in batch.select(
@@ -137,7 +143,7 @@ def run_split_ride_children(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{db}.ride_passengers")
 
 
-def run_evolve_ride_schema(spark: SparkSession, data_dir: str, batch_pages: int = 25) -> DataFrame:
+def run_evolve_ride_schema(spark: SparkSession, data_dir: str, batch_pages: int | None = None) -> DataFrame:
     """Ride records loaded batch by batch into one flat table whose schema grows."""
     db = new_database(spark, "ride_evolve")
     return evolve_in_batches(spark, _records(spark, data_dir), f"{db}.rides", batch_pages)

@@ -7,10 +7,10 @@ from contextlib import contextmanager
 
 import pandas as pd
 import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import feeds
-from tripmart.operators.relational import BROADCAST_MAX_ROWS
 from tripmart.session import new_run_dir
 from tripmart.sources.tables import read_feed, read_zones
 
@@ -40,25 +40,22 @@ def score_batches(df: DataFrame, load_model: Callable[[], object], input_column:
 
 
 class ZoneLookup:
-    """A read-only zone lookup opened from a stored Parquet file, like a connection to a lookup service."""
+    """A read-only zone lookup opened from a file sent to every executor, like a connection to a lookup service."""
 
-    def __init__(self, path: str):
-        self._path = path
-        self._table: dict[int, tuple[str, str]] | None = None
+    def __init__(self, name: str):
+        self._name = name
+        self._table: pd.DataFrame | None = None
 
     def open(self) -> ZoneLookup:
-        t = pq.read_table(self._path, columns=["locationid", "zone", "borough"]).to_pandas()
-        self._table = {int(r.locationid): (r.zone, r.borough) for r in t.itertuples(index=False)}
+        self._table = pq.read_table(SparkFiles.get(self._name)).to_pandas().set_index("locationid")
         return self
 
     def close(self) -> None:
         self._table = None
 
     def lookup(self, ids: pd.Series) -> tuple[pd.Series, pd.Series]:
-        found = [self._table.get(int(i)) if pd.notna(i) else None for i in ids]
-        zone = pd.Series([f[0] if f else None for f in found], index=ids.index, dtype="object")
-        borough = pd.Series([f[1] if f else None for f in found], index=ids.index, dtype="object")
-        return zone, borough
+        found = (ids.map(self._table[name]) for name in ("zone", "borough"))
+        return tuple(column.astype(object).where(column.notna(), None) for column in found)
 
 
 @contextmanager
@@ -73,9 +70,11 @@ def lookup_zones(trips: DataFrame, zones_path: str, id_column: str = "PULocation
     """Append zone and borough of each row's location id, opening the lookup once per partition."""
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in trips.schema.fields)}, " \
              "zone string, borough string"
+    trips.sparkSession.sparkContext.addFile(zones_path, recursive=True)
+    name = zones_path.rstrip("/").rpartition("/")[2]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with opened(ZoneLookup(zones_path)) as resource:
+        with opened(ZoneLookup(name)) as resource:
             for batch in batches:
                 batch["zone"], batch["borough"] = resource.lookup(batch[id_column])
                 yield batch
@@ -84,9 +83,7 @@ def lookup_zones(trips: DataFrame, zones_path: str, id_column: str = "PULocation
 
 
 def store_zone_lookup(spark: SparkSession, zones: DataFrame) -> str:
-    """Write the zone table as one Parquet file below the shared folder; refuses an unbounded table."""
-    if zones.limit(BROADCAST_MAX_ROWS + 1).count() > BROADCAST_MAX_ROWS:
-        raise ValueError("zone lookup is too large to open per partition")
+    """Write the zone table as one Parquet file below the shared folder."""
     folder = new_run_dir(spark, "zone_lookup")
     zones.select("locationid", "zone", "borough").repartition(1).write.parquet(folder)
     return folder

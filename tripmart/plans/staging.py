@@ -21,8 +21,7 @@ _MONEY_COLUMNS = ["trip_distance", "fare_amount", "extra", "mta_tax", "tip_amoun
                   "ehail_fee", "improvement_surcharge", "total_amount"]
 
 
-def _stage_taxi(raw: DataFrame, feed: feeds.Feed, trip_type=None, ehail_fee=None,
-                limit: int | None = None) -> DataFrame:
+def _stage_taxi(raw: DataFrame, feed: feeds.Feed, trip_type=None, ehail_fee=None) -> DataFrame:
     keys = [feed.vendor, feed.pickup]
     wanted = [c for c in feed.column_names if c in raw.columns]
     kept = raw.select(*wanted).filter(F.col(feed.vendor).isNotNull())
@@ -46,24 +45,24 @@ def _stage_taxi(raw: DataFrame, feed: feeds.Feed, trip_type=None, ehail_fee=None
         cols.setdefault(m, F.col(m).try_cast(C.MONEY))
     cols["payment_type_description"] = C.payment_description(cols["payment_type"])
     staged = one.select(*[cols[c].alias(c) for c in STAGING_COLUMNS])
-    return staged.limit(limit) if limit else staged
+    return staged
 
 
-def stage_green(raw: DataFrame, limit: int | None = None) -> DataFrame:
+def stage_green(raw: DataFrame) -> DataFrame:
     """Green trips cleaned: NULL vendors dropped, one row per (vendor, pickup time), typed, described."""
-    return _stage_taxi(raw, feeds.GREEN, limit=limit)
+    return _stage_taxi(raw, feeds.GREEN)
 
 
-def stage_yellow(raw: DataFrame, limit: int | None = None) -> DataFrame:
+def stage_yellow(raw: DataFrame) -> DataFrame:
     """Yellow trips cleaned as green, with trip type 1 and e-hail fee 0."""
-    return _stage_taxi(raw, feeds.YELLOW, trip_type=1, ehail_fee=0, limit=limit)
+    return _stage_taxi(raw, feeds.YELLOW, trip_type=1, ehail_fee=0)
 
 
 FHV_STAGING_COLUMNS = ["tripid", "dispatching_base_num", "pickup_locationid", "dropoff_locationid",
                        "affiliated_base_number", "pickup_datetime", "dropoff_datetime", "sr_flag"]
 
 
-def stage_fhv(raw: DataFrame, limit: int | None = None) -> DataFrame:
+def stage_fhv(raw: DataFrame) -> DataFrame:
     """For-hire trips with a base: trip id added, columns renamed and typed, repeats kept."""
     f = feeds.FHV
     key = [f.vendor, f.pickup, f.pickup_location, f.dropoff, f.dropoff_location]
@@ -77,7 +76,7 @@ def stage_fhv(raw: DataFrame, limit: int | None = None) -> DataFrame:
         F.col(f.dropoff).cast("timestamp_ntz").alias("dropoff_datetime"),
         F.col("SR_Flag").try_cast("int").alias("sr_flag"),
     )
-    return staged.limit(limit) if limit else staged
+    return staged
 
 
 def dim_zones(zones: DataFrame) -> DataFrame:

@@ -29,12 +29,16 @@ def file_year_month(df: DataFrame, column: str = "filename") -> DataFrame:
 def csv_to_parquet(raw: DataFrame, path: str, files_per_month: int = 4, mode: str = "errorifexists") -> None:
     """Write typed Parquet partitioned by the file's year and month, ``files_per_month`` files each.
 
-    Rows are spread over ``files_per_month`` hash buckets within each month, so
-    a big month is written by several tasks and a small one by few.
+    Every hash bucket of a month has a partition of its own, which is written as
+    one file.  Raise ``files_per_month`` as months grow.
     """
     keyed = file_year_month(raw)
-    bucket = F.pmod(F.xxhash64(*raw.columns), F.lit(files_per_month))
-    shaped = keyed.repartition("year", "month", bucket)
+    number = F.coalesce(F.col("year") * 12 + F.col("month"), F.lit(0))
+    first, last = keyed.agg(F.min(F.col("year") * 12 + F.col("month")), F.max(F.col("year") * 12 + F.col("month"))).first()
+    months = 2 + (last or 0) - (first or 0)  # one more for files whose name holds no month
+    place = F.when(number > 0, number - (first or 0) + 1).otherwise(0)
+    bucket = F.pmod(F.xxhash64(*raw.columns), F.lit(files_per_month)).cast("int")
+    shaped = keyed.repartitionById(months * files_per_month, (place * files_per_month + bucket).cast("int"))
     shaped.write.mode(mode).partitionBy("year", "month").parquet(path)
 
 

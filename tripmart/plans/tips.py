@@ -84,7 +84,7 @@ def tip_pipeline(bounds: dict[str, tuple[float, float]], reg_param: float = 0.0,
       fare, and weighted least squares keeps huge-fare rows from pulling the
       category weights of their zones.
     """
-    clipped = ", ".join(f"least(greatest(CAST({c} AS DOUBLE), {lo!r}), {hi!r}) AS __num_{c}"
+    clipped = ", ".join(f"CASE WHEN {c} IS NOT NULL THEN least(greatest(CAST({c} AS DOUBLE), {lo!r}), {hi!r}) END AS __num_{c}"
                         for c, (lo, hi) in bounds.items())
     prepare = SQLTransformer(statement=(
         f"SELECT *, {clipped}, "

@@ -65,3 +65,27 @@ def sql_view(df: DataFrame, name: str) -> str:
 def describe_columns(spark: SparkSession, table: str) -> list[tuple[str, str, str]]:
     """(column, Spark type name, comment) of a catalog table, in table order."""
     return [(c.name, c.dataType, c.description) for c in spark.catalog.listColumns(table)]
+
+
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
+def overwrite_partitions(rows: DataFrame, table: str) -> None:
+    """Replace just the partitions that ``rows`` hold, whatever the session's setting; others stay as written.
+
+    ``rows`` must not read the table itself; checkpoint them first if they come from it.
+    """
+    session = rows.sparkSession
+    before = session.conf.get(OVERWRITE_MODE)
+    # The table writer takes the mode from the session alone.
+    session.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        rows.select(*session.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        session.conf.set(OVERWRITE_MODE, before)
+
+
+def drop_partition(spark: SparkSession, table: str, column: str, value: str | None) -> None:
+    """Drop one partition with its rows, if it exists."""
+    text = "null" if value is None else "'" + value.replace("'", "\\'") + "'"
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = {text})")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,34 +46,31 @@ def run_starts(pages: DataFrame) -> DataFrame:
 
 
 def read_paginated(spark: SparkSession, fetch: Fetch, starts: DataFrame, out_dir: str,
-                   wave: int = 8, max_waves: int = 100_000) -> DataFrame:
+                   wave: int = 8) -> DataFrame:
     """Read every run of pages from its first page up to (not including) its first empty page.
 
     Each wave asks for the next ``wave`` pages of every unfinished run at once,
-    so runs are read in parallel; a run stops at its first empty page or at a
-    missing page.  Every wave's pages are written once below ``out_dir`` before
+    so runs are read in parallel; a run stops at its first empty or missing page.  Every wave's pages are written once below ``out_dir`` before
     they are examined, so a page is fetched once and lineage stays short.  Only
     a count of unfinished runs comes back to the driver per wave.
     """
     active = starts.select(F.col("api_page").alias("run_start"), F.col("api_page").alias("cursor"))
     kept_dir = f"{out_dir}/pages"
-    for i in range(max_waves):
+    for i in count():
         wanted = active.select("run_start", F.explode(
             F.sequence(F.col("cursor"), F.col("cursor") + (wave - 1))).alias("api_page"))
         # A wave may ask for a page twice when one run's wave runs past its end into the next run.
-        fetched = fetch(wanted.select("api_page").distinct()).join(wanted, "api_page")
+        fetched = wanted.join(fetch(wanted.select("api_page").distinct()), "api_page", "left")
         wave_dir = f"{out_dir}/wave_{i:05d}"
         fetched.select("run_start", "api_page", "body").write.mode("errorifexists").parquet(wave_dir)
         got = spark.read.parquet(wave_dir).withColumn("n", F.json_array_length("body"))
         per_run = got.groupBy("run_start").agg(
-            F.min(F.when(F.col("n") == 0, F.col("api_page"))).alias("stop"),
-            F.count(F.lit(1)).alias("fetched"),
-            F.max("api_page").alias("last"))
+            F.min(F.when(F.col("body").isNull() | (F.col("n") == 0), F.col("api_page"))).alias("stop"))
         kept = (got.join(per_run, "run_start")
                 .filter(F.col("stop").isNull() | (F.col("api_page") < F.col("stop"))))
         kept.select("api_page", "body").write.mode("append").parquet(kept_dir)
         nxt = (per_run.join(active, "run_start")
-               .filter(F.col("stop").isNull() & (F.col("fetched") == wave))
+               .filter(F.col("stop").isNull())
                .select("run_start", (F.col("cursor") + wave).alias("cursor")))
         active_dir = f"{out_dir}/active_{i:05d}"
         nxt.write.mode("errorifexists").parquet(active_dir)
