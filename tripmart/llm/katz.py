@@ -20,10 +20,10 @@ from tripmart.llm.rows import read_documents
 from tripmart.llm.words import find_words, text_slices
 from tripmart.session import shared_dir
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 6 << 20
 ENTRIES_PER_BUCKET = 2_000_000
-# Hashes of the marks for a text's end and beginning; the latter comes before all words.
-END, BEGIN = np.uint64(0x5EED0E4D), np.uint64(0)
+# Hash of the mark for a text's end.
+END = np.uint64(0x5EED0E4D)
 # Counts above this are trusted as they are.
 TRUSTED = 5
 ADDED = 0.1
@@ -90,7 +90,10 @@ def token_blocks(docs: DataFrame, learns: str) -> DataFrame:
 
 
 def count_words(blocks: DataFrame, buckets: int) -> DataFrame:
-    """For each block and bucket, how often the block's words occur in training texts; ``known`` counts the bucket's distinct ones."""
+    """For each block and bucket, how often the block's words occur in training texts, and their places among the bucket's words.
+
+    ``known`` counts the distinct training words of the bucket.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,12 +111,13 @@ def count_words(blocks: DataFrame, buckets: int) -> DataFrame:
         counts = np.concatenate([expand(c, np.uint32) for c in table.column("counts").to_pylist()])
         listed, places = np.unique(np.concatenate(words), return_inverse=True)
         total = np.bincount(places, counts, len(listed)).astype(np.uint64)
-        own = np.split(total[places], np.cumsum([len(w) for w in words])[:-1])
+        own, places = (np.split(v, np.cumsum([len(w) for w in words])[:-1]) for v in (total[places], places.astype(np.uint64)))
         return pa.table({"block": table.column("block"), "bucket": table.column("bucket"),
-                         "known": pa.array([int((total > 0).sum())] * len(words), pa.int64()), "answer": pa.array([squeeze(o) for o in own], pa.binary())})
+                         "known": pa.array([int((total > 0).sum())] * len(words), pa.int64()), "answer": pa.array([squeeze(o) for o in own], pa.binary()),
+                         "places": pa.array([squeeze(steps(p)) for p in places], pa.binary())})
 
     return (blocks.select("block", "words", "occurs", "held").mapInArrow(ask, "bucket long, block long, words binary, counts binary")
-            .groupBy("bucket").applyInArrow(answer, "block long, bucket long, known long, answer binary"))
+            .groupBy("bucket").applyInArrow(answer, "block long, bucket long, known long, answer binary, places binary"))
 
 
 def _pairs(places: np.ndarray, ends: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,19 +176,23 @@ def score_pairs(blocks: DataFrame, singles: DataFrame, buckets: int, total: int,
 
     def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
         places, ends, number = _opened(block)
-        words = np.concatenate([[BEGIN], np.cumsum(expand(block.column("words")[0].as_py(), np.uint64), dtype=np.uint64)])
-        own = _answers(answers, np.uint64)
+        own, answers = _answers(answers, np.uint64), answers.sort_by("bucket")
+        listed = [np.cumsum(expand(p, np.uint64), dtype=np.uint64) for p in answers.column("places").to_pylist()]
+        # A word is named by its bucket and its place there; 0 in the first bucket is a text's beginning.
+        bucket = np.repeat(answers.column("bucket").to_numpy(), [len(p) for p in listed])
+        names = np.concatenate(listed) + np.uint64(1)
+        first = lambda values, begin: np.concatenate([[begin], values])[before]
         before, word, pair = _pairs(places, ends, number)
         learns = np.repeat(block.column("learns")[0].values.to_numpy(), np.diff(ends, prepend=0))
         counts = np.bincount(pair, learns, len(before)).astype(np.uint32)
-        cuts = np.searchsorted(bucket_of(words[before], buckets), np.arange(buckets + 1))
+        cuts = np.searchsorted(first(bucket, 0), np.arange(buckets + 1))
         used = np.flatnonzero(np.diff(cuts))
+        leading = first(names, np.uint64(0))
         part = lambda values: pa.array([squeeze(values[cuts[b]:cuts[b + 1]]) for b in used], pa.binary())
         return pa.table({
             "bucket": pa.array(used), "block": pa.array([block.column("block")[0].as_py()] * len(used), pa.int64()),
-            "before": pa.array([squeeze(steps(words[before[cuts[b]:cuts[b + 1]]])) for b in used], pa.binary()),
-            # 40 bits tell apart the words that follow one word.
-            "word": part(words[word + 1] >> np.uint64(24)), "counts": part(counts), "singles": part(own[word])})
+            "before": pa.array([squeeze(steps(leading[cuts[b]:cuts[b + 1]])) for b in used], pa.binary()),
+            "word": part((bucket.astype(np.uint64)[word] << np.uint64(40)) + names[word]), "counts": part(counts), "singles": part(own[word])})
 
     def answer(table: pa.Table) -> pa.Table:
         before = [np.cumsum(expand(b, np.uint64), dtype=np.uint64) for b in table.column("before").to_pylist()]
@@ -204,7 +212,7 @@ def score_pairs(blocks: DataFrame, singles: DataFrame, buckets: int, total: int,
         return pa.table({"block": table.column("block"), "bucket": table.column("bucket"),
                          "answer": pa.array([squeeze(b) for b in np.split(back, sizes)], pa.binary())})
 
-    return (blocks.select("block", "ends", "learns", "numbers", "words", "occurs").groupBy("block").cogroup(singles.groupBy("block"))
+    return (blocks.select("block", "ends", "learns", "numbers", "occurs").groupBy("block").cogroup(singles.groupBy("block"))
             .applyInArrow(ask, "bucket long, block long, before binary, word binary, counts binary, singles binary")
             .groupBy("bucket").applyInArrow(answer, "block long, bucket long, answer binary"))
 
@@ -228,7 +236,7 @@ def score_texts(docs: DataFrame, learns, id_col: str = "doc_id", text_col: str =
     buckets, total = -(-size["tokens"] // ENTRIES_PER_BUCKET), size["taught"]
     singles = count_words(blocks, buckets).checkpoint()
     known = singles.groupBy("bucket").agg(F.max("known").alias("known")).agg(F.sum("known")).first()[0]
-    pairs = score_pairs(blocks, singles.select("block", "bucket", "answer"), buckets, total, known)
+    pairs = score_pairs(blocks, singles.select("block", "bucket", "answer", "places"), buckets, total, known)
     answers = singles.select("block", "bucket", "answer", F.lit(1).alias("size")).union(pairs.withColumn("size", F.lit(2)))
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
