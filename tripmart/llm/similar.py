@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
@@ -118,10 +118,31 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Each set with the smallest set id that shares a key with it."""
-    keys = sets.select("set_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).filter("b < last")
-    return keys.join(shared, "key").filter("set_id != b").select(F.col("set_id").alias("a"), "b").distinct()
+    """Pairs of sets that share a key, enough to connect all sets with the same key.
+
+    Every batch of rows first reduces a key to its smallest set, so however many
+    sets share it, it moves once per batch.  The other sets of the batch are
+    paired with that one, under keys of their own.
+    """
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners = np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy())
+            keys = batch.column(1).flatten().to_numpy()
+            order = np.lexsort((owners, keys))
+            keys, owners = keys[order], owners[order]
+            first = np.ones(len(keys), bool)
+            first[1:] = keys[1:] != keys[:-1]
+            least = owners[first][np.cumsum(first) - 1]
+            pairs = np.unique(np.stack([owners, least], axis=1)[owners != least], axis=0)
+            names = mix(mix(np.ascontiguousarray(pairs[:, 0]).view(np.uint64))
+                        ^ np.ascontiguousarray(pairs[:, 1]).view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([keys[first], names, names])),
+                                              pa.array(np.concatenate([owners[first], pairs[:, 0], pairs[:, 1]]))], ["key", "a"])
+
+    keys = sets.select("set_id", "keys").mapInArrow(combine, "key long, a long")
+    least = F.min("a").over(Window.partitionBy("key"))
+    return keys.withColumn("b", least).filter("a != b").select("a", "b").distinct()
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -170,17 +191,19 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     return found
 
 
-def verified_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between similar sets, from one text per set: ``set_id``, ``text``, ``n_shingles`` and the ``cluster`` to compare it in.
+def verified_links(chosen: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between similar sets.
 
-    Large clusters are dealt to blocks, and every pair of blocks is compared in a task of its own.
+    ``chosen`` names one row per set: ``set_id``, ``n_shingles``, ``ROW_KEY`` and the ``cluster`` to compare it in.
+    Large clusters are dealt to blocks, and every pair of blocks is compared on its own.  Texts join last.
     """
-    shape = texts.groupBy("cluster").agg(F.greatest(
+    shape = chosen.groupBy("cluster").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    dealt = (texts.join(shape, "cluster").withColumn("own", own)
+    dealt = (chosen.join(shape, "cluster").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "text"))
+             .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", *ROW_KEY)
+             .join(texts, ROW_KEY).select("cluster", "i", "j", "set_id", "text"))
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("set_id").to_numpy()
@@ -210,13 +233,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared_dir(docs.sparkSession)
     keyed = (docs if set(ROW_KEY) <= set(docs.columns) else with_row_key(docs)).select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *ROW_KEY)
-    sets = shingle_sets(keyed, size, percent).checkpoint()
-    clusters = connected_components(candidate_pairs(sets)).checkpoint()
+    # Keys are many times larger than the rest, so they are computed where they are used and never stored.
+    found = shingle_sets(keyed, size, percent)
+    sets = found.drop("keys").checkpoint()
+    clusters = connected_components(candidate_pairs(found))
     # One row stands for all that have the same set.
     one = sets.filter("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min(F.struct(*ROW_KEY)).alias("row"))
     chosen = one.join(clusters, one.set_id == clusters.node).select(
         "set_id", "n_shingles", F.col("root").alias("cluster"), *(F.col(f"row.{c}").alias(c) for c in ROW_KEY))
-    links = verified_links(keyed.select("text", *ROW_KEY).join(chosen, ROW_KEY), size, percent)
+    links = verified_links(chosen, keyed.select("text", *ROW_KEY), size, percent)
     roots = connected_components(links).select(F.col("node").alias("set_id"), "root")
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ROW_KEY)
     # Texts without words are groups of their own.
