@@ -27,6 +27,8 @@ COORDINATES = 64
 # Largest block of documents compared at once, by documents and by shingles.
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 400_000
+# Points are small, so more of them are compared at once.
+BLOCK_POINTS = 4096
 
 
 def text_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,17 +93,24 @@ def group_keys(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[n
     return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.empty(0, np.uint64), np.empty(0, np.int64))
 
 
+def count_points(hashes: np.ndarray, owners: np.ndarray, number: int) -> np.ndarray:
+    """How many shingles of each set fall on each coordinate."""
+    return np.bincount(owners * COORDINATES + (hashes % np.uint64(COORDINATES)).astype(np.int64),
+                       minlength=number * COORDINATES).reshape(-1, COORDINATES).astype(np.int32)
+
+
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """For each row of ``doc_id``, ``text`` and ``ROW_KEY``: its number of shingles, an id that equal sets share, and its keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, ids, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
+            counts, ids, keys, points = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [], []
             for data, offsets in text_slices(batch.column(1)):
                 hashes, begin = text_shingles(data, offsets, size)
                 number = np.diff(begin)
                 whole = _sums(mix(hashes ^ np.uint64(77)), np.repeat(np.arange(len(number)), number), len(number))
                 counts.append(number)
+                points += [p.tobytes() for p in count_points(hashes, np.repeat(np.arange(len(number)), number), len(number))]
                 ids.append(mix(whole + number.astype(np.uint64)).view(np.int64))
                 found, owners = group_keys(hashes, begin, percent)
                 order = np.argsort(owners, kind="stable")
@@ -109,12 +118,12 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 keys.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[order].view(np.int64))))
             column = pa.concat_arrays(keys) if keys else pa.array([], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *batch.columns[2:], pa.array(np.concatenate(counts)), pa.array(np.concatenate(ids)), column],
-                ["doc_id", *ROW_KEY, "n_shingles", "set_id", "keys"])
+                [batch.column(0), *batch.columns[2:], pa.array(np.concatenate(counts)), pa.array(np.concatenate(ids)),
+                 pa.array(points, pa.binary()), column], ["doc_id", *ROW_KEY, "n_shingles", "set_id", "point", "keys"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", *ROW_KEY).mapInArrow(
-        run, f"doc_id {id_type}, {ROW_KEY[0]} long, {ROW_KEY[1]} long, n_shingles long, set_id long, keys array<long>")
+        run, f"doc_id {id_type}, {ROW_KEY[0]} long, {ROW_KEY[1]} long, n_shingles long, set_id long, point binary, keys array<long>")
 
 
 def candidate_pairs(sets: DataFrame) -> DataFrame:
@@ -149,9 +158,7 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     """Links that connect all similar sets among those given: every pair is bounded or counted, spanning ones are returned."""
     sizes = np.array([len(s) for s in sets])
     values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    # Points: how many shingles of a set fall on each coordinate.
-    points = np.bincount(owners * COORDINATES + (values % np.uint64(COORDINATES)).astype(np.int64),
-                         minlength=len(sets) * COORDINATES).reshape(-1, COORDINATES).astype(np.int32)
+    points = count_points(values, owners, len(sets))
     near = np.zeros((len(sets), len(sets)), bool)
     for i in range(len(sets)):
         bound = np.minimum(points[i], points[i + 1:]).sum(axis=1)
@@ -191,18 +198,52 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     return found
 
 
+def in_block_pairs(rows: DataFrame, most: int, shingles: int | None = None) -> DataFrame:
+    """Deal each ``cluster`` to blocks and add a row for every pair of blocks (``i``, ``j``) that a row takes part in."""
+    blocks = F.ceil(F.count(F.lit(1)) / most)
+    if shingles:
+        blocks = F.greatest(blocks, F.ceil(F.sum("n_shingles") / shingles))
+    shape = rows.groupBy("cluster").agg(blocks.cast("int").alias("blocks"))
+    return (rows.join(shape, "cluster").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}))
+
+
+def bounded_links(chosen: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all sets of a cluster whose overlap may be large enough, by the summed minima of their points."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("n_shingles")
+        ids, sizes = table.column("set_id").to_numpy(), table.column("n_shingles").to_numpy()
+        points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.int32).reshape(-1, COORDINATES)
+        # Similar sets are of similar size.
+        last = np.searchsorted(sizes, sizes * 100 // percent, "right")
+        found = [np.empty((0, 2), np.int64)]
+        group = np.arange(len(ids))
+        for i in range(len(ids)):
+            others = slice(i + 1, last[i])
+            bound = np.minimum(points[i], points[others]).sum(axis=1)
+            near = np.flatnonzero(100 * bound >= percent * (sizes[i] + sizes[others] - bound)) + i + 1
+            # One link is enough for each group that is met for the first time.
+            new = near[np.unique(group[near], return_index=True)[1]]
+            new = new[group[new] != group[i]]
+            if len(new):
+                found.append(np.stack([np.full(len(new), ids[i]), ids[new]], axis=1))
+                group[np.isin(group, group[new])] = group[i]
+        pairs = np.concatenate(found)
+        return pa.table({"a": pa.array(np.ascontiguousarray(pairs[:, 0])), "b": pa.array(np.ascontiguousarray(pairs[:, 1]))})
+
+    return (in_block_pairs(chosen.select("cluster", "set_id", "n_shingles", "point"), BLOCK_POINTS)
+            .select("cluster", "i", "j", "set_id", "n_shingles", "point").groupBy("cluster", "i", "j").applyInArrow(compare, "a long, b long"))
+
+
 def verified_links(chosen: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between similar sets.
 
     ``chosen`` names one row per set: ``set_id``, ``n_shingles``, ``ROW_KEY`` and the ``cluster`` to compare it in.
-    Large clusters are dealt to blocks, and every pair of blocks is compared on its own.  Texts join last.
+    Texts join last, once for each pair of blocks.
     """
-    shape = chosen.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    dealt = (chosen.join(shape, "cluster").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", *ROW_KEY)
+    dealt = (in_block_pairs(chosen, BLOCK_DOCUMENTS, BLOCK_SHINGLES).select("cluster", "i", "j", "set_id", *ROW_KEY)
              .join(texts, ROW_KEY).select("cluster", "i", "j", "set_id", "text"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -238,9 +279,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = found.drop("keys").checkpoint()
     clusters = connected_components(candidate_pairs(found))
     # One row stands for all that have the same set.
-    one = sets.filter("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min(F.struct(*ROW_KEY)).alias("row"))
-    chosen = one.join(clusters, one.set_id == clusters.node).select(
-        "set_id", "n_shingles", F.col("root").alias("cluster"), *(F.col(f"row.{c}").alias(c) for c in ROW_KEY))
+    one = sets.filter("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min(F.struct(*ROW_KEY, "point")).alias("row"))
+    one = one.select("set_id", "n_shingles", "row.*")
+
+    def placed(clusters: DataFrame) -> DataFrame:
+        return one.join(clusters.select(F.col("node").alias("set_id"), F.col("root").alias("cluster")), "set_id")
+
+    chosen = placed(connected_components(bounded_links(placed(clusters), percent)))
     links = verified_links(chosen, keyed.select("text", *ROW_KEY), size, percent)
     roots = connected_components(links).select(F.col("node").alias("set_id"), "root")
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ROW_KEY)
