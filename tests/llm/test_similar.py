@@ -1,11 +1,12 @@
+import collections
 import random
 
-import numpy as np
 import pytest
 
 from tests.llm.helpers import DOCS, ODD, documents, invented_text
 from tripmart.llm import similar
 from tripmart.llm.components import connected_components
+from tripmart.llm.rows import ROW_KEY, with_row_key
 
 
 def shingles(text, size):
@@ -72,17 +73,34 @@ def test_large_group_in_blocks(spark, monkeypatch):
     assert out.filter("kept").count() == out.select("component_id").distinct().count()
 
 
-def test_similar_sets_share_a_key():
-    rng = np.random.default_rng(3)
-    for _ in range(400):
-        size = int(rng.integers(9, 400))
-        a = rng.integers(0, 2 ** 63, size, dtype=np.uint64)
-        differ = int(size * 0.1 / 1.9)
-        b = np.concatenate([a[differ:], rng.integers(0, 2 ** 63, int(rng.integers(0, differ + 1)), dtype=np.uint64)])
-        both = size - differ
-        if 100 * both >= 90 * (size + len(b) - both) and differ:
-            keys, owners = similar.group_keys(np.concatenate([a, b]), np.array([0, size, size + len(b)]), 90)
-            assert set(keys[owners == 0].tolist()) & set(keys[owners == 1].tolist())
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_similar_sets_share_a_rare_key(spark, size, percent):
+    rng = random.Random(3)
+    shared = invented_text(rng, 60)
+    pairs = [(i, f"{text} {shared}") for i, text in near_copies(rng, 200, [3, 9, 40, 100, 300])]
+    docs = with_row_key(documents(spark, pairs))
+    sets = similar.shingle_sets(docs, size).checkpoint()
+    keys = collections.defaultdict(set)
+    for r in similar.rare_keys(similar.repeated_shingles(docs, size, 7), sets, percent).collect():
+        keys[r.set_id].add(r.key)
+    names = {r.doc_id: r.set_id for r in sets.collect()}
+    held = [(i, shingles(text, size)) for i, text in pairs]
+    similar_ones = 0
+    for i, a in held:
+        for j, b in held:
+            if names[i] < names[j] and 100 * len(a & b) >= percent * len(a | b):
+                similar_ones += 1
+                assert keys[names[i]] & keys[names[j]]
+    assert similar_ones > 50
+
+
+def test_repeated_shingles_are_counted(spark):
+    pairs = near_copies(random.Random(8), 80, [2, 5, 30, 90])
+    docs = with_row_key(documents(spark, pairs).repartition(3))
+    times = collections.Counter(s for _, text in pairs for s in shingles(text, 3))
+    expected = sorted((i, times[s]) for i, text in pairs for s in shingles(text, 3) if times[s] > 1)
+    found = similar.repeated_shingles(docs, 3, 5).join(docs, ROW_KEY)
+    assert sorted((r.doc_id, r.times) for r in found.collect()) == expected
 
 
 def test_odd_rows(spark):

@@ -1,16 +1,16 @@
 """Near duplicates by Jaccard similarity of word shingles, exactly.
 
-A document's shingles are hashed into groups.  Two similar sets differ in few
-shingles, so with more groups than they may differ in, at least one group is the
-same in both: equal groups name the candidates.  Within a cluster of candidates,
-the smaller of the two counts in every group, summed, bounds the overlap of a
-pair; what survives is verified on all shingles.
+Two similar sets share at least one of their rarest shingles, so documents are
+compared only if they do.  Passages that many documents repeat are never among
+the rarest ones of a document that has enough text of its own.  Within a cluster
+of candidates, shingles are counted in groups: the smaller of the two counts in
+every group, summed, bounds the overlap of a pair; what survives is verified on
+all shingles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ COORDINATES = 64
 # Largest block of documents compared at once, by documents and by shingles.
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 400_000
+# Shingles whose frequencies are counted in one task, about.
+PART_SHINGLES = 2_000_000
 
 
 def text_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,87 +41,103 @@ def text_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.
     return hashes[new], np.searchsorted(owners[new], np.arange(len(offsets)))
 
 
-@lru_cache
-def levels(percent: int, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Classes of set sizes: the least size of each, how many groups its sets have, and how many empty ones are expected.
-
-    Sets of one class that are similar enough differ in fewer shingles than there are groups.
-    """
-    firsts = [1]
-    while firsts[-1] <= most:
-        firsts.append(max(firsts[-1] + 1, firsts[-1] * 3 // 2))
-    first = np.array(firsts)
-    differ = 2 * (first[1:] - 1) * (100 - percent) // (100 + percent)
-    spare = 1 + differ // 64
-    return first[:-1], np.where(differ > 0, differ + 1 + spare, 0), spare
-
-
 def _sums(values: np.ndarray, at: np.ndarray, number: int) -> np.ndarray:
     """Sums of 64-bit values by place, in two exact halves."""
     low = np.bincount(at, (values & np.uint64(0xFFFFFFFF)).astype(float), number).astype(np.uint64)
     return low + (np.bincount(at, (values >> np.uint64(32)).astype(float), number).astype(np.uint64) << np.uint64(32))
 
 
-def group_keys(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which similar but different sets share at least one, and the set that each belongs to."""
-    sizes = np.diff(offsets)
-    first, groups, spare = levels(percent, int(sizes.max(initial=1)) * 2)
-    own = np.searchsorted(first, sizes, "right") - 1
-    keys, owners = [], []
-    # A set also joins the next class if a similar set can be that large.
-    for level, takes in ((own, sizes > 0), (own + 1, (sizes > 0) & (100 * sizes >= percent * first[np.minimum(own + 1, len(first) - 1)]))):
-        sets = np.flatnonzero(takes)
-        sets = sets[groups[level[sets]] > 0]
-        if not len(sets):
-            continue
-        number = groups[level[sets]]
-        begin = np.concatenate([[0], np.cumsum(number)])
-        repeat = np.repeat(np.arange(len(sets)), sizes[sets])
-        places = np.arange(len(repeat)) - np.repeat(np.cumsum(sizes[sets]) - sizes[sets], sizes[sets]) + offsets[sets][repeat]
-        values = mix(hashes[places] + level[sets][repeat].astype(np.uint64))
-        group = begin[repeat] + (values % number[repeat].astype(np.uint64)).astype(np.int64)
-        sums = _sums(values, group, begin[-1])
-        owner = np.repeat(np.arange(len(sets)), number)
-        empty = np.bincount(group, minlength=begin[-1]) == 0
-        # Empty groups count only for sets with so many that they might share no other.
-        many = np.bincount(owner, empty, len(sets)) > spare[level[sets]]
-        use = ~empty | many[owner]
-        place = np.arange(begin[-1]) - begin[owner]
-        name = (level[sets][owner] * 1_000_003 + place).astype(np.uint64)
-        keys.append(mix(sums[use] ^ mix(name[use] + np.uint64(1))))
-        owners.append(sets[owner[use]])
-    return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.empty(0, np.uint64), np.empty(0, np.int64))
-
-
-def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each row of ``doc_id``, ``text`` and ``ROW_KEY``: its number of shingles, an id that equal sets share, and its keys."""
+def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
+    """For each row of ``doc_id``, ``text`` and ``ROW_KEY``: its number of shingles and an id that equal sets share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, ids, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
+            counts, ids = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for data, offsets in text_slices(batch.column(1)):
                 hashes, begin = text_shingles(data, offsets, size)
                 number = np.diff(begin)
                 whole = _sums(mix(hashes ^ np.uint64(77)), np.repeat(np.arange(len(number)), number), len(number))
                 counts.append(number)
                 ids.append(mix(whole + number.astype(np.uint64)).view(np.int64))
-                found, owners = group_keys(hashes, begin, percent)
-                order = np.argsort(owners, kind="stable")
-                ends = np.searchsorted(owners[order], np.arange(len(number) + 1))
-                keys.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[order].view(np.int64))))
-            column = pa.concat_arrays(keys) if keys else pa.array([], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *batch.columns[2:], pa.array(np.concatenate(counts)), pa.array(np.concatenate(ids)), column],
-                ["doc_id", *ROW_KEY, "n_shingles", "set_id", "keys"])
+                [batch.column(0), *batch.columns[2:], pa.array(np.concatenate(counts)), pa.array(np.concatenate(ids))],
+                ["doc_id", *ROW_KEY, "n_shingles", "set_id"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", *ROW_KEY).mapInArrow(
-        run, f"doc_id {id_type}, {ROW_KEY[0]} long, {ROW_KEY[1]} long, n_shingles long, set_id long, keys array<long>")
+        run, f"doc_id {id_type}, {ROW_KEY[0]} long, {ROW_KEY[1]} long, n_shingles long, set_id long")
+
+
+def repeated_shingles(docs: DataFrame, size: int, parts: int) -> DataFrame:
+    """Every shingle that more than one document has, for each of them: ``ROW_KEY``, ``key`` and ``times``.
+
+    Shingles are dealt to ``parts`` by hash.  They travel in runs, four bytes for
+    the rest of the hash and two for the row's place in its block of 65,536 rows.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files, places = (batch.column(i).to_numpy() for i in (1, 2))
+            at = 0
+            for data, offsets in text_slices(batch.column(0)):
+                hashes, begin = text_shingles(data, offsets, size)
+                rows = at + np.repeat(np.arange(len(begin) - 1), np.diff(begin))
+                at += len(begin) - 1
+                if not len(hashes):
+                    continue
+                part = ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+                order = np.lexsort((rows, places[rows] >> 16, files[rows], part))
+                part, rows, hashes = part[order], rows[order], hashes[order]
+                new = np.flatnonzero(np.diff(part) | np.diff(places[rows] >> 16) | (np.diff(files[rows]) != 0)) + 1
+                first, ends = np.append(0, new), np.append(new, len(part))
+
+                def packed(values: np.ndarray) -> pa.Array:
+                    bounds = (np.append(0, ends) * values.itemsize).astype(np.int32)
+                    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(values)])
+
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part[first]), pa.array(files[rows[first]]), pa.array(places[rows[first]] >> 16),
+                     packed((places[rows] & 0xFFFF).astype(np.uint16)), packed(hashes.astype(np.uint32))],
+                    ["part", "file", "block", "places", "hashes"])
+
+    def count(key: tuple, runs: pa.Table) -> pa.Table:
+        held = [np.frombuffer(h, np.uint32) for h in runs.column("hashes").to_pylist()]
+        owner = np.repeat(np.arange(len(held), dtype=np.int32), [len(h) for h in held])
+        hashes = np.concatenate(held)
+        places = np.frombuffer(b"".join(runs.column("places").to_pylist()), np.uint16)
+        order = np.argsort(hashes)
+        ordered = hashes[order]
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        times = np.diff(np.append(first, len(ordered)))
+        often = np.repeat(times > 1, times)
+        order, owner = order[often], owner[order[often]]
+        return pa.table({
+            ROW_KEY[0]: runs.column("file").to_numpy()[owner],
+            ROW_KEY[1]: (runs.column("block").to_numpy()[owner] << 16) + places[order],
+            "key": hashes[order].astype(np.int64) + (key[0].as_py() << 32),
+            "times": np.repeat(times[times > 1], times[times > 1])})
+
+    runs = docs.select("text", *ROW_KEY).mapInArrow(run, "part long, file long, block long, places binary, hashes binary")
+    return runs.groupBy("part").applyInArrow(count, f"{ROW_KEY[0]} long, {ROW_KEY[1]} long, key long, times long")
+
+
+def rare_keys(repeated: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Keys (``set_id``, ``key``) of which similar but different sets share at least one.
+
+    A set may lack ``100 - percent`` of 100 of its shingles in a similar one, so
+    one more than that, the rarest first, must hold a common one.  Shingles that
+    no other document has come first and need no key.
+    """
+    missing = F.expr(f"n_shingles - ceil({percent} * n_shingles / 100) + 1")
+    listed = repeated.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("times", "key")).alias("keys"))
+    left = (missing - F.col("n_shingles") + F.size("keys")).cast("int")
+    return (listed.join(sets.select("set_id", "n_shingles", *ROW_KEY), ROW_KEY).filter(left > 0)
+            .select("set_id", F.explode(F.slice(F.array_sort("keys"), F.lit(1), left)).alias("rare"))
+            .select("set_id", "rare.key").distinct())
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
+def candidate_pairs(keys: DataFrame) -> DataFrame:
     """Each set with the smallest set id that shares a key with it."""
-    keys = sets.select("set_id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).filter("b < last")
     return keys.join(shared, "key").filter("set_id != b").select(F.col("set_id").alias("a"), "b").distinct()
 
@@ -210,8 +228,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared_dir(docs.sparkSession)
     keyed = (docs if set(ROW_KEY) <= set(docs.columns) else with_row_key(docs)).select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *ROW_KEY)
-    sets = shingle_sets(keyed, size, percent).checkpoint()
-    clusters = connected_components(candidate_pairs(sets)).checkpoint()
+    sets = shingle_sets(keyed, size).checkpoint()
+    parts = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // PART_SHINGLES + 1
+    keys = rare_keys(repeated_shingles(keyed, size, parts), sets, percent).checkpoint()
+    clusters = connected_components(candidate_pairs(keys)).checkpoint()
     # One row stands for all that have the same set.
     one = sets.filter("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min(F.struct(*ROW_KEY)).alias("row"))
     chosen = one.join(clusters, one.set_id == clusters.node).select(
