@@ -51,10 +51,11 @@ def near_copies(rng, count, lengths):
     return pairs
 
 
+@pytest.mark.parametrize("keys", ["rarest", "groups"])
 @pytest.mark.parametrize("size, percent, seed", [(3, 90, 1), (5, 80, 2)])
-def test_groups_equal_comparing_all_pairs(spark, size, percent, seed):
+def test_groups_equal_comparing_all_pairs(spark, size, percent, seed, keys):
     pairs = near_copies(random.Random(seed), 500, [1, 2, 3, 8, 12, 20, 30, 60, 150, 700])
-    out = similar.near_duplicates(documents(spark, pairs).repartition(3), size=size, percent=percent)
+    out = similar.near_duplicates(documents(spark, pairs).repartition(3), size=size, percent=percent, keys=keys)
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in out.collect()) == groups(pairs, size, percent)
 
 
@@ -103,14 +104,15 @@ def test_repeated_shingles_are_counted(spark):
     assert sorted((r.doc_id, r.times) for r in found.collect()) == expected
 
 
-def test_odd_rows(spark):
-    rows = similar.near_duplicates(documents(spark, ODD).selectExpr("*", "1 AS set_id", "2 AS keys")).collect()
+@pytest.mark.parametrize("keys", ["rarest", "groups"])
+def test_odd_rows(spark, keys):
+    rows = similar.near_duplicates(documents(spark, ODD).selectExpr("*", "1 AS set_id", "2 AS keys"), keys=keys).collect()
     assert len(rows) == len(ODD)
     found = {r.doc_id: r for r in rows}
     assert found[1].n_shingles == found[2].n_shingles == found[3].n_shingles == 0 and found[3].component_id == 3 and found[3].kept
     assert {found[i].component_id for i in (5, 6)} == {5} and found[None].component_id == 4
     assert sum(r.kept for r in rows if r.component_id == 4) == 1
-    assert similar.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
+    assert similar.near_duplicates(spark.createDataFrame([], DOCS), keys=keys).count() == 0
 
 
 def test_components_of_chains_and_stars(spark):

@@ -1,16 +1,21 @@
 """Near duplicates by Jaccard similarity of word shingles, exactly.
 
-Two similar sets share at least one of their rarest shingles, so documents are
-compared only if they do.  Passages that many documents repeat are never among
-the rarest ones of a document that has enough text of its own.  Within a cluster
-of candidates, shingles are counted in groups: the smaller of the two counts in
-every group, summed, bounds the overlap of a pair; what survives is verified on
-all shingles.
+Documents are compared only if they share a key, and two kinds of keys lose no
+similar pair.  Two similar sets share at least one of their rarest shingles;
+passages that many documents repeat are never among the rarest ones of a document
+that has enough text of its own.  And if shingles are dealt to more groups than
+two similar sets can differ in, at least one group is the same in both; this
+needs no counts over the corpus, which are costly when most shingles recur.
+
+Within a cluster of candidates, shingles are counted by coordinate: the smaller
+of the two counts on every coordinate, summed, bounds the overlap of a pair; what
+survives is verified on all shingles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,31 +46,88 @@ def text_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.
     return hashes[new], np.searchsorted(owners[new], np.arange(len(offsets)))
 
 
+@lru_cache
+def levels(percent: int, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Classes of set sizes: the least size of each, how many groups its sets have, and how many empty ones are expected.
+
+    Sets of one class that are similar enough differ in fewer shingles than there are groups.
+    """
+    firsts = [1]
+    while firsts[-1] <= most:
+        firsts.append(max(firsts[-1] + 1, firsts[-1] * 3 // 2))
+    first = np.array(firsts)
+    differ = 2 * (first[1:] - 1) * (100 - percent) // (100 + percent)
+    spare = 1 + differ // 64
+    return first[:-1], np.where(differ > 0, differ + 1 + spare, 0), spare
+
+
 def _sums(values: np.ndarray, at: np.ndarray, number: int) -> np.ndarray:
     """Sums of 64-bit values by place, in two exact halves."""
     low = np.bincount(at, (values & np.uint64(0xFFFFFFFF)).astype(float), number).astype(np.uint64)
     return low + (np.bincount(at, (values >> np.uint64(32)).astype(float), number).astype(np.uint64) << np.uint64(32))
 
 
-def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """For each row of ``doc_id``, ``text`` and ``ROW_KEY``: its number of shingles and an id that equal sets share."""
+def group_keys(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which similar but different sets share at least one, and the set that each belongs to."""
+    sizes = np.diff(offsets)
+    first, groups, spare = levels(percent, int(sizes.max(initial=1)) * 2)
+    own = np.searchsorted(first, sizes, "right") - 1
+    keys, owners = [], []
+    # A set also joins the next class if a similar set can be that large.
+    for level, takes in ((own, sizes > 0), (own + 1, (sizes > 0) & (100 * sizes >= percent * first[np.minimum(own + 1, len(first) - 1)]))):
+        sets = np.flatnonzero(takes)
+        sets = sets[groups[level[sets]] > 0]
+        if not len(sets):
+            continue
+        number = groups[level[sets]]
+        begin = np.concatenate([[0], np.cumsum(number)])
+        repeat = np.repeat(np.arange(len(sets)), sizes[sets])
+        places = np.arange(len(repeat)) - np.repeat(np.cumsum(sizes[sets]) - sizes[sets], sizes[sets]) + offsets[sets][repeat]
+        values = mix(hashes[places] + level[sets][repeat].astype(np.uint64))
+        group = begin[repeat] + (values % number[repeat].astype(np.uint64)).astype(np.int64)
+        sums = _sums(values, group, begin[-1])
+        owner = np.repeat(np.arange(len(sets)), number)
+        empty = np.bincount(group, minlength=begin[-1]) == 0
+        # Empty groups count only for sets with so many that they might share no other.
+        many = np.bincount(owner, empty, len(sets)) > spare[level[sets]]
+        use = ~empty | many[owner]
+        place = np.arange(begin[-1]) - begin[owner]
+        name = (level[sets][owner] * 1_000_003 + place).astype(np.uint64)
+        keys.append(mix(sums[use] ^ mix(name[use] + np.uint64(1))))
+        owners.append(sets[owner[use]])
+    return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.empty(0, np.uint64), np.empty(0, np.int64))
+
+
+def shingle_sets(docs: DataFrame, size: int, percent: int | None = None) -> DataFrame:
+    """For each row of ``doc_id``, ``text`` and ``ROW_KEY``: its number of shingles and an id that equal sets share.
+
+    With ``percent``, also the ``keys`` of its groups of shingles.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, ids = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            counts, ids, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [pa.array([], pa.list_(pa.int64()))]
             for data, offsets in text_slices(batch.column(1)):
                 hashes, begin = text_shingles(data, offsets, size)
                 number = np.diff(begin)
                 whole = _sums(mix(hashes ^ np.uint64(77)), np.repeat(np.arange(len(number)), number), len(number))
                 counts.append(number)
                 ids.append(mix(whole + number.astype(np.uint64)).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *batch.columns[2:], pa.array(np.concatenate(counts)), pa.array(np.concatenate(ids))],
-                ["doc_id", *ROW_KEY, "n_shingles", "set_id"])
+                if percent is not None:
+                    found, owners = group_keys(hashes, begin, percent)
+                    order = np.argsort(owners, kind="stable")
+                    ends = np.searchsorted(owners[order], np.arange(len(number) + 1))
+                    keys.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[order].view(np.int64))))
+            columns = [batch.column(0), *batch.columns[2:], pa.array(np.concatenate(counts)), pa.array(np.concatenate(ids))]
+            names = ["doc_id", *ROW_KEY, "n_shingles", "set_id"]
+            if percent is not None:
+                columns.append(pa.concat_arrays(keys))
+                names.append("keys")
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", *ROW_KEY).mapInArrow(
-        run, f"doc_id {id_type}, {ROW_KEY[0]} long, {ROW_KEY[1]} long, n_shingles long, set_id long")
+    schema = f"doc_id {id_type}, {ROW_KEY[0]} long, {ROW_KEY[1]} long, n_shingles long, set_id long"
+    return docs.select("doc_id", "text", *ROW_KEY).mapInArrow(run, schema if percent is None else f"{schema}, keys array<long>")
 
 
 def repeated_shingles(docs: DataFrame, size: int, parts: int) -> DataFrame:
@@ -214,13 +276,16 @@ def verified_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
-                    percent: int = 80) -> DataFrame:
+                    percent: int = 80, keys: str = "rarest") -> DataFrame:
     """Groups of documents connected by links between similar ones.
 
     A document's set holds its distinct shingles of ``size`` words, A-Z in lower
     case; a shorter one has its whole sequence as its only shingle.  Documents
     link if their sets share at least ``percent`` of 100 parts of their union.
-    Those without words, NULL texts included, link with nothing.  Returns
+    Those without words, NULL texts included, link with nothing.  ``keys`` says
+    how candidates are found and changes the cost, never the result: ``rarest``
+    shingles suit texts that share long passages, equal ``groups`` suit short
+    shingles, most of which recur by chance.  Returns
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of the group),
     ``kept`` (true for exactly one row of each group, one with the smallest id;
     NULL ids last) and ``ROW_KEY``.
@@ -228,10 +293,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared_dir(docs.sparkSession)
     keyed = (docs if set(ROW_KEY) <= set(docs.columns) else with_row_key(docs)).select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *ROW_KEY)
-    sets = shingle_sets(keyed, size).checkpoint()
-    parts = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // PART_SHINGLES + 1
-    keys = rare_keys(repeated_shingles(keyed, size, parts), sets, percent).checkpoint()
-    clusters = connected_components(candidate_pairs(keys)).checkpoint()
+    if keys == "groups":
+        sets = shingle_sets(keyed, size, percent).checkpoint()
+        shared = sets.select("set_id", F.explode("keys").alias("key"))
+    elif keys == "rarest":
+        sets = shingle_sets(keyed, size).checkpoint()
+        parts = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // PART_SHINGLES + 1
+        shared = rare_keys(repeated_shingles(keyed, size, parts), sets, percent).checkpoint()
+    else:
+        raise ValueError(f"keys must be 'rarest' or 'groups', not {keys!r}")
+    clusters = connected_components(candidate_pairs(shared)).checkpoint()
     # One row stands for all that have the same set.
     one = sets.filter("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min(F.struct(*ROW_KEY)).alias("row"))
     chosen = one.join(clusters, one.set_id == clusters.node).select(
@@ -252,4 +323,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
-    return near_duplicates(read_documents(spark, data_dir), size=3, percent=90).select("doc_id", "n_shingles", "component_id")
+    return near_duplicates(read_documents(spark, data_dir), size=3, percent=90, keys="groups").select("doc_id", "n_shingles", "component_id")
