@@ -1,4 +1,4 @@
-"""File-month audit, late deliveries, and trips by licence status at pickup."""
+"""File-month audit, late deliveries, trips by licence status at pickup, market shares and reconciliation."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ CASES = [
     ("monthly_base_trips", registry.run_monthly_base_trips, registry_sql.MONTHLY_BASE_TRIPS_SQL),
     ("hourly_revenue_by_borough", warehouse.run_hourly_revenue_by_borough,
      warehouse_sql.HOURLY_REVENUE_BY_BOROUGH_SQL),
+    ("service_market_share", warehouse.run_service_market_share, warehouse_sql.SERVICE_MARKET_SHARE_SQL),
+    ("reconcile_warehouse", warehouse.run_reconcile_warehouse, warehouse_sql.RECONCILE_WAREHOUSE_SQL),
 ]
 
 

@@ -28,6 +28,23 @@ def test_range_filter_reaches_the_scan_and_columns_are_pruned(spark, sf_tiny):
     assert schemas and all(s == "struct<VendorID:int,tpep_dropoff_datetime:timestamp_ntz>" for s in schemas)
 
 
+def test_marts_of_a_period_scan_only_its_pickup_times(spark, sf_tiny):
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    length = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    taxi = [warehouse.run_quarterly_revenue, warehouse.run_monthly_fare_percentiles, warehouse.run_fare_percentiles_for_month]
+    for job, columns in [(job, ["lpep_pickup_datetime", "tpep_pickup_datetime"]) for job in taxi] + [
+            (warehouse.run_nth_slowest_route, ["pickup_datetime"])]:
+        pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", job(spark, sf_tiny)._jdf.queryExecution().explainString(formatted))
+        for column in columns:
+            assert any(f"GreaterThanOrEqual({column}," in p and f"LessThan({column}," in p for p in pushed), (job, column)
+    spark.conf.set("spark.sql.maxMetadataStringLength", length)
+
+
+def test_month_start():
+    assert warehouse.month_start(2019, 11) == "2019-11-01" and warehouse.month_start(2019, 13) == "2020-01-01"
+
+
 def test_pickups_per_zone_aggregates_before_the_lookup(spark, sf_tiny):
     plan = plan_of(analyses.pickups_per_zone(read_feed(spark, sf_tiny, "hvfhv"), read_zones(spark, sf_tiny)))
     assert "BroadcastHashJoin" in plan

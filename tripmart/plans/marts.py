@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tripmart import feeds
 from tripmart.functions import columns as C
-from tripmart.operators.relational import (attach_zones, deduplicate,
+from tripmart.operators.relational import (attach_zones, deduplicate, known_zones,
                                            percentiles_by, union_common_columns, union_tagged)
 from tripmart.plans.staging import STAGING_COLUMNS
 
@@ -227,3 +229,65 @@ def hourly_revenue_by_borough(fact: DataFrame) -> DataFrame:
     return (fact.groupBy(C.truncate_hour("pickup_datetime").alias("hour"), "pickup_borough", "service_type")
             .agg(F.sum("total_amount").cast("decimal(28,2)").alias("revenue"),
                  F.count(F.lit(1)).alias("trips")))
+
+
+def service_market_share(trips: Mapping[str, DataFrame], zones: DataFrame) -> DataFrame:
+    """Trips per month, pickup location and service, with the service's share of all trips there.
+
+    Repeated and re-delivered rows count once.  Trips without a pickup time or
+    location form groups of their own; locations missing from ``zones`` have no names.
+    """
+    counted = []
+    for name, raw in trips.items():
+        f = feeds.feed(name)
+        operator = F.coalesce(f.vendor, F.lit("")) if isinstance(raw.schema[f.vendor].dataType, StringType) else F.col(f.vendor)
+        once = raw.select(operator.alias("operator"), F.col(f.pickup).alias("pickup"), F.col(f.dropoff).alias("dropoff"),
+                          F.col(f.pickup_location).cast("long").alias("pickup_locationid"),
+                          F.col(f.dropoff_location).alias("to")).distinct()
+        counted.append(once.groupBy(C.truncate_month("pickup").alias("pickup_month"), "pickup_locationid")
+                       .agg(F.count(F.lit(1)).alias("trips")).withColumn("service_type", F.lit(name)))
+    # At most one row per service and group is left here.
+    everyone = F.sum("trips").over(Window.partitionBy("pickup_month", "pickup_locationid"))
+    shares = reduce(DataFrame.unionByName, counted).withColumn("share", F.col("trips") / everyone)
+    names = zones.select(F.col("locationid").cast("long").alias("pickup_locationid"),
+                         F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone"))
+    return shares.join(names, "pickup_locationid", "left").select(
+        "pickup_month", "pickup_locationid", "pickup_borough", "pickup_zone", "service_type", "trips", "share")
+
+
+RECONCILED_COUNTS = ["raw_trips", "without_vendor", "repeated", "unknown_zone", "fact_rows", "mart_trips"]
+
+
+def reconciliation(raw: Mapping[str, DataFrame], staged: Mapping[str, DataFrame], zones: DataFrame, fact: DataFrame,
+                   revenue: DataFrame) -> DataFrame:
+    """Where the raw trips of each service and month went, counted at every step on its own.
+
+    ``raw`` and ``staged`` are keyed by service type.  A month balances if raw
+    trips equal those without a vendor, repeated, at unknown zones and in the fact
+    table together, and if the mart holds as many trips and as much revenue as the facts.
+    """
+    steps = []
+    for service, trips in raw.items():
+        f = feeds.feed(service.lower())
+        known = F.col(f.vendor).isNotNull()
+        steps.append(trips.groupBy(f.vendor, f.pickup).agg(F.count(F.lit(1)).alias("n"))
+                     .groupBy(C.truncate_month(f.pickup).alias("pickup_month"))
+                     .agg(F.sum("n").alias("raw_trips"), F.sum(F.when(~known, F.col("n"))).alias("without_vendor"),
+                          F.sum(F.when(known, F.col("n") - 1)).alias("repeated"))
+                     .withColumn("service_type", F.lit(service)))
+    ids = known_zones(zones).select("locationid")
+    for service, trips in staged.items():
+        ends = (trips.join(ids.select(F.col("locationid").alias("from")), F.col("pickup_locationid") == F.col("from"), "left")
+                .join(ids.select(F.col("locationid").alias("to")), F.col("dropoff_locationid") == F.col("to"), "left"))
+        steps.append(ends.filter(F.col("from").isNull() | F.col("to").isNull())
+                     .groupBy(C.truncate_month("pickup_datetime").alias("pickup_month"))
+                     .agg(F.count(F.lit(1)).alias("unknown_zone")).withColumn("service_type", F.lit(service)))
+    steps.append(fact.groupBy("service_type", C.truncate_month("pickup_datetime").alias("pickup_month"))
+                 .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("total_amount").alias("fact_revenue")))
+    steps.append(revenue.groupBy("service_type", F.col("revenue_month").alias("pickup_month"))
+                 .agg(F.sum("total_monthly_trips").alias("mart_trips"),
+                      F.sum("revenue_monthly_total_amount").alias("mart_revenue")))
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), steps)
+    return every.groupBy("service_type", "pickup_month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in RECONCILED_COUNTS],
+        *[F.sum(c).cast("decimal(28,2)").alias(c) for c in ("fact_revenue", "mart_revenue")])

@@ -8,7 +8,9 @@ database below the shared folder and returned read back from storage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +36,36 @@ def zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.dim_zones(read_zones(spark, data_dir))
 
 
-def fact_trips_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.fact_trips(staged_green(spark, data_dir), staged_yellow(spark, data_dir),
+def month_start(year: int, month: int) -> str:
+    """The first day of a month; months past 12 run into the next years."""
+    return f"{year + (month - 1) // 12:04d}-{(month - 1) % 12 + 1:02d}-01"
+
+
+def _feed_between(spark: SparkSession, data_dir: str, feed: feeds.Feed, since: str | None, before: str | None) -> DataFrame:
+    """Raw trips picked up from ``since`` on and before ``before``.
+
+    Repeated trips share their pickup time, so this filter may come before
+    they are dropped, where it reaches the file scan.
+    """
+    raw = read_feed(spark, data_dir, feed)
+    if since is not None:
+        raw = raw.filter(F.col(feed.pickup) >= F.lit(since).cast("timestamp_ntz"))
+    if before is not None:
+        raw = raw.filter(F.col(feed.pickup) < F.lit(before).cast("timestamp_ntz"))
+    return raw
+
+
+def fact_trips_plan(spark: SparkSession, data_dir: str, since: str | None = None, before: str | None = None) -> DataFrame:
+    """Taxi facts, all of them or those of a range of pickup days."""
+    return marts.fact_trips(staging.stage_green(_feed_between(spark, data_dir, feeds.GREEN, since, before)),
+                            staging.stage_yellow(_feed_between(spark, data_dir, feeds.YELLOW, since, before)),
                             zone_dimension(spark, data_dir))
 
 
-def fact_fhv_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.fact_fhv_trips(staged_fhv(spark, data_dir), zone_dimension(spark, data_dir))
+def fact_fhv_plan(spark: SparkSession, data_dir: str, since: str | None = None, before: str | None = None) -> DataFrame:
+    """For-hire facts, all of them or those of a range of pickup days."""
+    return marts.fact_fhv_trips(staging.stage_fhv(_feed_between(spark, data_dir, feeds.FHV, since, before)),
+                                zone_dimension(spark, data_dir))
 
 
 def _write(spark: SparkSession, df: DataFrame, job: str, table: str | None = None) -> DataFrame:
@@ -87,7 +112,8 @@ def run_monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quarterly_revenue(spark: SparkSession, data_dir: str, first_year: int = 2019,
                           last_year: int = 2020) -> DataFrame:
     """Quarterly revenue per service with the previous year's same quarter."""
-    return marts.quarterly_revenue(fact_trips_plan(spark, data_dir), first_year, last_year)
+    fact = fact_trips_plan(spark, data_dir, month_start(first_year, 1), month_start(last_year + 1, 1))
+    return marts.quarterly_revenue(fact, first_year, last_year)
 
 
 def run_quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,15 +124,15 @@ def run_quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_monthly_fare_percentiles(spark: SparkSession, data_dir: str, first_year: int = 2019,
                                  last_year: int = 2020) -> DataFrame:
     """Monthly fare percentiles of valid cash and card trips."""
-    return marts.monthly_fare_percentiles(fact_trips_plan(spark, data_dir), first_year, last_year)
+    fact = fact_trips_plan(spark, data_dir, month_start(first_year, 1), month_start(last_year + 1, 1))
+    return marts.monthly_fare_percentiles(fact, first_year, last_year)
 
 
 def run_fare_percentiles_for_month(spark: SparkSession, data_dir: str, year: int = 2020,
                                    month: int = 4) -> DataFrame:
     """One month of the fare percentile mart."""
-    mart = marts.monthly_fare_percentiles(
-        fact_trips_plan(spark, data_dir).filter(F.col("pickup_year") == year), year, year)
-    return marts.fare_percentiles_for_month(mart, year, month)
+    fact = fact_trips_plan(spark, data_dir, month_start(year, month), month_start(year, month + 1))
+    return marts.fare_percentiles_for_month(marts.monthly_fare_percentiles(fact, year, year), year, month)
 
 
 def run_route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +144,7 @@ def run_route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 def run_nth_slowest_route(spark: SparkSession, data_dir: str, year: int = 2019, month: int = 11,
                           pickup_zones: Sequence[str] | None = None, n: int = 2) -> DataFrame:
     """The route ranked n-th by p90 duration for each chosen pickup zone (every zone by default)."""
-    fact = fact_fhv_plan(spark, data_dir).filter(
-        (F.col("pickup_year") == year) & (F.col("pickup_month") == month))
+    fact = fact_fhv_plan(spark, data_dir, month_start(year, month), month_start(year, month + 1))
     return marts.nth_slowest_route(marts.route_duration_percentiles(fact), year, month, pickup_zones, n)
 
 
@@ -167,35 +192,42 @@ def build_warehouse(spark: SparkSession, data_dir: str, db: str, run_checks: boo
 
     from tripmart.plans import quality
 
-    counts = []
+    counts = {}
 
-    def write(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    def write(name: str, df: DataFrame, *partition_by: str) -> DataFrame:
         seen = Observation(name)
         observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
         if partition_by:
             observed = observed.hint("rebalance", *partition_by)
         stored = catalog.materialize_table(observed, f"{db}.{name}", partition_by=partition_by)
-        counts.append((name, int(seen.get["rows"])))
+        counts[name] = int(seen.get["rows"])
         return stored.select(*df.columns)
 
-    zones = write("dim_zones", staging.dim_zones(read_zones(spark, data_dir)))
-    green = write("stage_green", staging.stage_green(read_feed(spark, data_dir, feeds.GREEN)))
-    yellow = write("stage_yellow", staging.stage_yellow(read_feed(spark, data_dir, feeds.YELLOW)))
-    fhv = write("stage_fhv", staging.stage_fhv(read_feed(spark, data_dir, feeds.FHV)))
+    def write_together(*models: tuple) -> list[DataFrame]:
+        """Write models that don't need each other at the same time, so that one's last tasks leave no executor idle."""
+        with ThreadPoolExecutor(len(models)) as pool:
+            return [job.result() for job in [pool.submit(inheritable_thread_target(spark)(write), *model) for model in models]]
+
+    zones, green, yellow, fhv = write_together(
+        ("dim_zones", staging.dim_zones(read_zones(spark, data_dir))),
+        ("stage_green", staging.stage_green(read_feed(spark, data_dir, feeds.GREEN))),
+        ("stage_yellow", staging.stage_yellow(read_feed(spark, data_dir, feeds.YELLOW))),
+        ("stage_fhv", staging.stage_fhv(read_feed(spark, data_dir, feeds.FHV))))
     # Facts are partitioned by pickup year: the year-filtered marts below read only their years.
-    fact = write("fact_trips", marts.fact_trips(green, yellow, zones), ("pickup_year",))
-    fhv_fact = write("fact_fhv_trips", marts.fact_fhv_trips(fhv, zones), ("pickup_year",))
-    revenue = write("monthly_zone_revenue", marts.monthly_zone_revenue(fact))
-    write("quarterly_revenue", marts.quarterly_revenue(fact))
-    write("monthly_fare_percentiles", marts.monthly_fare_percentiles(fact))
-    write("route_duration_percentiles", marts.route_duration_percentiles(fhv_fact))
-    tables = list(counts)
+    fact, fhv_fact = write_together(
+        ("fact_trips", marts.fact_trips(green, yellow, zones), "pickup_year"),
+        ("fact_fhv_trips", marts.fact_fhv_trips(fhv, zones), "pickup_year"))
+    revenue, *_ = write_together(
+        ("monthly_zone_revenue", marts.monthly_zone_revenue(fact)),
+        ("quarterly_revenue", marts.quarterly_revenue(fact)),
+        ("monthly_fare_percentiles", marts.monthly_fare_percentiles(fact)),
+        ("route_duration_percentiles", marts.route_duration_percentiles(fhv_fact)))
     if run_checks:
         models = {"stage_green": green, "stage_yellow": yellow, "stage_fhv": fhv,
                   "monthly_zone_revenue": revenue}
         report = quality.quality_report(models, read_zones(spark, data_dir))
         quality.enforce(write("quality_report", report))
-    return spark.createDataFrame(tables, "table_name string, row_count bigint")
+    return spark.createDataFrame([(name, counts[name]) for name in WAREHOUSE_TABLES], "table_name string, row_count bigint")
 
 
 def run_build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,3 +238,21 @@ def run_build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_hourly_revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue and trips per pickup borough and service."""
     return marts.hourly_revenue_by_borough(fact_trips_plan(spark, data_dir))
+
+
+def run_service_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips per pickup zone and service over all four feeds, with each service's share."""
+    return marts.service_market_share({name: read_feed(spark, data_dir, name) for name in ("yellow", "green", "fhv", "hvfhv")},
+                                      read_zones(spark, data_dir))
+
+
+def run_reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build staging, facts and the revenue mart, then account for every raw taxi trip from what is stored."""
+    db = catalog.job_database(spark, "reconcile")
+    zones = zone_dimension(spark, data_dir)
+    staged = {"Green": catalog.materialize_table(staged_green(spark, data_dir), f"{db}.stage_green"),
+              "Yellow": catalog.materialize_table(staged_yellow(spark, data_dir), f"{db}.stage_yellow")}
+    fact = catalog.materialize_table(marts.fact_trips(staged["Green"], staged["Yellow"], zones), f"{db}.fact_trips")
+    revenue = catalog.materialize_table(marts.monthly_zone_revenue(fact), f"{db}.monthly_zone_revenue")
+    raw = {service: read_feed(spark, data_dir, service.lower()) for service in staged}
+    return marts.reconciliation(raw, staged, zones, fact, revenue)

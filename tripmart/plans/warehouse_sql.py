@@ -243,3 +243,38 @@ HOURLY_REVENUE_BY_BOROUGH_SQL = f"""
     SELECT date_trunc('hour', pickup_datetime) AS hour, pickup_borough, service_type,
       CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue, count(*) AS trips
     FROM ({FACT_TRIPS_SQL}) GROUP BY 1, 2, 3"""
+
+
+def _trips_once_sql(name: str) -> str:
+    f = feeds.feed(name)
+    return f"""
+    SELECT DISTINCT '{name}' AS service_type, coalesce(CAST({f.vendor} AS VARCHAR), '') AS operator, {f.pickup} AS pickup,
+      {f.dropoff} AS dropoff, CAST({f.pickup_location} AS BIGINT) AS id, {f.dropoff_location} AS dropoff_id
+    FROM {f.table}"""
+
+
+SERVICE_MARKET_SHARE_SQL = f"""
+    WITH t AS ({" UNION ALL ".join(_trips_once_sql(n) for n in ("yellow", "green", "fhv", "hvfhv"))}),
+    c AS (SELECT CAST(date_trunc('month', pickup) AS TIMESTAMP) AS pickup_month, id, service_type, count(*) AS trips
+          FROM t GROUP BY 1, 2, 3)
+    SELECT pickup_month, c.id AS pickup_locationid, z.borough AS pickup_borough, z.zone AS pickup_zone, service_type, trips,
+      trips / sum(trips) OVER (PARTITION BY pickup_month, c.id) AS share
+    FROM c LEFT JOIN taxi_zones z ON c.id = z.locationid"""
+
+
+def _raw_steps_sql(service: str) -> str:
+    f = feeds.feed(service.lower())
+    return f"""
+    SELECT '{service}' AS service_type, CAST(date_trunc('month', {f.pickup}) AS TIMESTAMP) AS pickup_month,
+      count(*) AS raw_trips, count(*) FILTER ({f.vendor} IS NULL) AS without_vendor,
+      count(*) FILTER ({f.vendor} IS NOT NULL AND place > 1) AS repeated
+    FROM (SELECT *, row_number() OVER (PARTITION BY {f.vendor}, {f.pickup}) AS place FROM {f.table}) GROUP BY 1, 2"""
+
+
+RECONCILE_WAREHOUSE_SQL = f"""
+    WITH r AS ({_raw_steps_sql("Green")} UNION ALL {_raw_steps_sql("Yellow")}),
+    f AS (SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS pickup_month, count(*) AS n,
+            CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue FROM ({FACT_TRIPS_SQL}) GROUP BY 1, 2)
+    SELECT r.*, raw_trips - without_vendor - repeated - coalesce(n, 0) AS unknown_zone, coalesce(n, 0) AS fact_rows,
+      coalesce(n, 0) AS mart_trips, revenue AS fact_revenue, revenue AS mart_revenue
+    FROM r LEFT JOIN f ON r.service_type = f.service_type AND r.pickup_month IS NOT DISTINCT FROM f.pickup_month"""
