@@ -76,3 +76,27 @@ def test_load_reads_only_touched_partitions(spark, sf_tiny):
     plan = spark.table(table).filter(F.col("pickup_month").isin("2019-03"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters" in plan and "pickup_month" in plan
+
+
+def test_replaced_file_withdraws_trips_and_brings_back_later_copies(spark):
+    from tripmart import feeds
+    from tripmart.plans import loading
+    from tripmart.session import new_database
+    feed = feeds.YELLOW
+
+    def trips(*rows):
+        """Rows made up for the test: file month, vendor, pickup time, fare."""
+        return spark.createDataFrame([(v, p, fare, feed.file_name(2019, m)) for m, v, p, fare in rows],
+                                     "VendorID int, p string, fare_amount double, filename string").selectExpr(
+            *[{"VendorID": "VendorID", "tpep_pickup_datetime": "CAST(p AS timestamp_ntz) AS tpep_pickup_datetime",
+               "fare_amount": "fare_amount"}.get(f.name, f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}")
+              for f in feed.schema.fields], "filename")
+
+    other = [(1, 1, "2019-01-05 10:00:00", 5.0), (3, 2, "2019-02-07 10:00:00", 8.0)]
+    first = [(2, 2, "2019-02-07 10:00:00", 7.0), (2, 3, "2019-02-08 10:00:00", 9.0), (2, 4, "2018-06-01 00:00:00", 1.0), (2, 5, None, 2.0)]
+    table = f"{new_database(spark, 'test_replace')}.target"
+    loading.backfill(spark, trips(*other, *first), table, feed)
+    for _ in range(2):
+        loading.replace_file(spark, table, feed, trips(*other, (2, 3, "2019-02-08 10:00:00", 9.5)), feed.file_name(2019, 2))
+        got = sorted((r.VendorID, r.fare_amount, r.filename[-6:-4]) for r in loading.target_table(spark, table, feed).collect())
+        assert got == [(1, 5.0, "01"), (2, 8.0, "03"), (3, 9.5, "02")]

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tripmart import feeds
 from tripmart.functions import columns as C
 from tripmart.operators.merge import earliest_file_rows, new_rows
-from tripmart.session import new_database
+from tripmart.session import new_database, shared_dir
 from tripmart.sources import catalog
 from tripmart.sources.tables import read_feed
 
@@ -97,6 +97,30 @@ def backfill(spark: SparkSession, raw: DataFrame, table: str, feed: feeds.Feed)
     merge_insert_only(spark, table, earliest_file_rows(fingerprinted(raw, feed)), batch_months(raw, feed))
 
 
+def replace_file(spark: SparkSession, table: str, feed: feeds.Feed, deliveries: DataFrame, file_name: str) -> None:
+    """Bring a loaded target in line with a re-published file.
+
+    ``deliveries`` holds the raw rows of every file, the revised one in place of
+    the old.  Only pickup months with rows of the old or the revised file are
+    built anew: there, withdrawn trips go, or come back from the next file that
+    holds them.  Loading the same file again changes nothing.
+    """
+    shared_dir(spark)
+    old = spark.table(table).filter(F.col("filename") == file_name).select(PARTITION_COLUMN).distinct()
+    months = {r[0] for r in old.collect()} | set(batch_months(deliveries.filter(F.col("filename") == file_name), feed))
+    if not months:
+        return
+    month = C.format_month(feed.pickup)
+    touched = month.isin([m for m in months if m is not None])
+    if None in months:
+        touched = touched | month.isNull()
+    fresh = earliest_file_rows(fingerprinted(deliveries.filter(touched), feed)).hint("rebalance", PARTITION_COLUMN).checkpoint()
+    catalog.overwrite_partitions(fresh, table)
+    for emptied in months - {r[0] for r in fresh.select(PARTITION_COLUMN).distinct().collect()}:
+        catalog.drop_partition(spark, table, PARTITION_COLUMN, emptied)
+    spark.catalog.refreshTable(table)
+
+
 def target_table(spark: SparkSession, table: str, feed: feeds.Feed) -> DataFrame:
     return spark.table(table).select(*target_columns(feed))
 
