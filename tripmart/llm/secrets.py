@@ -28,13 +28,24 @@ class Rule:
     least: int
 
 
+# A private key from its first line to its END line.  Lines may be indented, quoted, or joined by an escaped "\n" or
+# spaces.  Without an END line the key goes on as long as lines hold nothing but base64.
+KEY_MARK = rb"[A-Z ]{0,20}PRIVATE KEY-----"
+ENCRYPTION = rb"""(?:(?:\s|\\[nr]|["'>#*|])*+(?:Proc-Type:\x20*4,ENCRYPTED|DEK-Info:\x20*[A-Z0-9-]++(?:,[0-9A-Fa-f]++)?))*+"""
+TO_END = rb"""[A-Za-z0-9+/=\s"'\\,;>#*|]*+-----END """ + KEY_MARK
+LONG_RUN = rb"""(?:\s|\\[nr]|["'>#*|,;+])*+[A-Za-z0-9+/]{40,}+={0,2}"""
+WHOLE_LINE = (rb"""[\x20\t]*+(?:\r?\n|(?:\\r)?\\n(?:["'][\x20\t+,]*+\r?\n)?)[\x20\t"'>#*|]*+"""
+              rb"""[A-Za-z0-9+/]++={0,2}(?=[\x20\t]*+(?:[\r\n"'\\]|\Z))""")
+PRIVATE_KEY = (rb"-----BEGIN " + KEY_MARK + ENCRYPTION
+               + rb"(?:" + TO_END + rb"|(?:" + LONG_RUN + rb"|" + WHOLE_LINE + rb")*+)")
+
 # The first three are always reported by kind; the others add well-known key formats.
 BASE_KINDS = ("assign", "access", "hex")
 RULES = (
     Rule("assign", rb"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", rb"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", rb"[0-9a-f]{32,}", 0, 32),
-    Rule("private_key", rb"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 1),
+    Rule("private_key", PRIVATE_KEY, 0, 1),
     Rule("code_host", rb"gh[opsu]_[A-Za-z0-9]{36,}", 0, 40),
     Rule("chat_app", rb"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 15),
     Rule("signed_token", rb"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 35),
