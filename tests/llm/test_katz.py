@@ -1,12 +1,13 @@
 import collections
 import math
+import random
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.helpers import DOCS, ODD, documents
+from tests.llm.helpers import DOCS, ODD, documents, invented_text
 from tripmart.llm import katz
 
 
@@ -44,6 +45,16 @@ def test_every_distribution_adds_up_to_one():
         assert math.isclose((10 ** logs[i]).sum() + unknown, 1, rel_tol=1e-6)
 
 
+def test_scores_do_not_depend_on_the_number_of_buckets(spark, monkeypatch):
+    rng = random.Random(9)
+    docs = documents(spark, [(i, invented_text(rng, 150)) for i in range(200)])
+    scores = []
+    for per_bucket in (2_000_000, 4_000):
+        monkeypatch.setattr(katz, "ENTRIES_PER_BUCKET", per_bucket)
+        scores.append({r.doc_id: r.score for r in katz.score_texts(docs, F.col("doc_id") % 10 != 0).collect()})
+    assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-5) for i in range(200))
+
+
 def test_odd_rows(spark):
     rows = katz.score_texts(documents(spark, ODD).repartition(3), F.coalesce(F.col("doc_id") != 5, F.lit(True))).collect()
     assert len(rows) == len(ODD) and all(math.isfinite(r.score) for r in rows)

@@ -142,10 +142,15 @@ def _answers(table: pa.Table, kind: type) -> np.ndarray:
     return np.concatenate([expand(a, kind) for a in table.sort_by("bucket").column("answer").to_pylist()])
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
+def how_often(counts: np.ndarray) -> np.ndarray:
+    """How many pairs occur never, once, twice and so on; the last number is for all counts above ``TRUSTED`` + 1."""
+    return np.bincount(np.minimum(counts, TRUSTED + 2), minlength=TRUSTED + 3)
+
+
+def discounts(often: np.ndarray) -> np.ndarray:
     """Good-Turing factors for counts 0 to ``TRUSTED`` and above, from how many pairs occur once, twice and so on."""
     found = np.ones(TRUSTED + 2)
-    often = np.bincount(np.minimum(counts, TRUSTED + 2), minlength=TRUSTED + 3).astype(float)
+    often = often.astype(float)
     if often[1]:
         top = (TRUSTED + 1) * often[TRUSTED + 1] / often[1]
         for r in range(1, TRUSTED + 1):
@@ -155,18 +160,20 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return found
 
 
-def pair_logs(before: np.ndarray, word: np.ndarray, counts: np.ndarray, single: np.ndarray) -> np.ndarray:
+def pair_logs(before: np.ndarray, word: np.ndarray, counts: np.ndarray, single: np.ndarray,
+              often: np.ndarray | None = None) -> np.ndarray:
     """log10 P(word | before) of each distinct pair; ``before`` is sorted and ``single`` holds the words' own probabilities.
 
     Seen pairs have a discounted share of the training count of what stands
     before.  The rest, at least one part in that count plus one, goes to all
     other words in proportion to their own probabilities, so that each
-    distribution adds up to one.
+    distribution adds up to one.  Where these pairs are a part of the corpus,
+    ``often`` has the numbers of ``how_often`` for all of it.
     """
     first = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
     group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(before))))
     seen = counts > 0
-    share = discounts(counts[seen])[np.minimum(counts, TRUSTED + 1)] * counts / (np.bincount(group, counts) + 1)[group]
+    share = discounts(how_often(counts) if often is None else often)[np.minimum(counts, TRUSTED + 1)] * counts / (np.bincount(group, counts) + 1)[group]
     left = (1 - np.bincount(group, share)) / (1 - np.bincount(group, single * seen))
     return np.log10(np.where(seen, share, left[group] * single))
 
@@ -194,27 +201,44 @@ def score_pairs(blocks: DataFrame, singles: DataFrame, buckets: int, total: int,
             "before": pa.array([squeeze(steps(leading[cuts[b]:cuts[b + 1]])) for b in used], pa.binary()),
             "word": part((bucket.astype(np.uint64)[word] << np.uint64(40)) + names[word]), "counts": part(counts), "singles": part(own[word])})
 
-    def answer(table: pa.Table) -> pa.Table:
-        before = [np.cumsum(expand(b, np.uint64), dtype=np.uint64) for b in table.column("before").to_pylist()]
-        sizes = np.cumsum([len(b) for b in before])[:-1]
-        word, counts, single = (np.concatenate([expand(v, kind) for v in table.column(name).to_pylist()])
-                                for name, kind in (("word", np.uint64), ("counts", np.uint32), ("singles", np.uint64)))
-        before = np.concatenate(before)
+    def listed(table: pa.Table, name: str, kind: type) -> np.ndarray:
+        return np.concatenate([expand(v, kind) for v in table.column(name).to_pylist()])
+
+    def added_up(table: pa.Table) -> tuple[np.ndarray, ...]:
+        """A bucket's distinct pairs and their counts, with the order of the blocks' pairs, which are new, and the pair of each."""
+        before = np.concatenate([np.cumsum(expand(b, np.uint64), dtype=np.uint64) for b in table.column("before").to_pylist()])
+        word = listed(table, "word", np.uint64)
         order = np.lexsort((word, before))
         before, word = before[order], word[order]
         new = np.ones(len(before), bool)
         new[1:] = (before[1:] != before[:-1]) | (word[1:] != word[:-1])
         group = np.cumsum(new) - 1
-        logs = pair_logs(before[new], word[new], np.bincount(group, counts[order]).astype(np.int64),
-                         (single[order][new] + ADDED) / (total + ADDED * (known + 1)))
+        counts = np.bincount(group, listed(table, "counts", np.uint32)[order]).astype(np.int64)
+        return before[new], word[new], counts, order, new, group
+
+    def count(table: pa.Table) -> pa.Table:
+        often = how_often(added_up(table)[2])
+        return pa.table({"times": pa.array(np.arange(len(often))), "pairs": pa.array(often)})
+
+    def answer(table: pa.Table) -> pa.Table:
+        before, word, counts, order, new, group = added_up(table)
+        logs = pair_logs(before, word, counts, (listed(table, "singles", np.uint64)[order][new] + ADDED) / (total + ADDED * (known + 1)),
+                         table.column("often")[0].values.to_numpy())
         back = np.empty(len(order), np.float32)
         back[order] = logs[group]
+        sizes = np.cumsum([len(expand(c, np.uint32)) for c in table.column("counts").to_pylist()])[:-1]
         return pa.table({"block": table.column("block"), "bucket": table.column("bucket"),
                          "answer": pa.array([squeeze(b) for b in np.split(back, sizes)], pa.binary())})
 
-    return (blocks.select("block", "ends", "learns", "numbers", "occurs").groupBy("block").cogroup(singles.groupBy("block"))
-            .applyInArrow(ask, "bucket long, block long, before binary, word binary, counts binary, singles binary")
-            .groupBy("bucket").applyInArrow(answer, "block long, bucket long, answer binary"))
+    # Both uses read the same shuffled pairs: one for the discounts of the whole corpus, one for the answers.
+    asked = (blocks.select("block", "ends", "learns", "numbers", "occurs").groupBy("block").cogroup(singles.groupBy("block"))
+             .applyInArrow(ask, "bucket long, block long, before binary, word binary, counts binary, singles binary")
+             .repartition("bucket"))
+    often = (asked.groupBy("bucket").applyInArrow(count, "times long, pairs long")
+             .agg(*(F.sum(F.when(F.col("times") == t, F.col("pairs"))).alias(f"n{t}") for t in range(TRUSTED + 3)))
+             .select(F.array(*(f"n{t}" for t in range(TRUSTED + 3))).alias("often")))
+    return (asked.crossJoin(F.broadcast(often)).groupBy("bucket")
+            .applyInArrow(answer, "block long, bucket long, answer binary"))
 
 
 def score_texts(docs: DataFrame, learns, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
