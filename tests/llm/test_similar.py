@@ -59,6 +59,14 @@ def test_groups_equal_comparing_all_pairs(spark, size, percent, seed, keys):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in out.collect()) == groups(pairs, size, percent)
 
 
+def test_similar_sets_of_distant_sizes_are_linked(spark):
+    words = [f"w{i}" for i in range(60)]
+    pairs = [(1, " ".join(words[:10])), (2, " ".join(words[:15])), (3, " ".join(words[20:40])), (4, " ".join(words[20:52]))]
+    out = similar.near_duplicates(documents(spark, pairs), size=3, percent=60, keys="groups")
+    found = sorted((r.doc_id, r.n_shingles, r.component_id) for r in out.collect())
+    assert found == groups(pairs, 3, 60) and found[1][2] == 1
+
+
 def test_large_group_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(similar, "BLOCK_DOCUMENTS", 20)
     rng = random.Random(6)

@@ -70,12 +70,14 @@ def _sums(values: np.ndarray, at: np.ndarray, number: int) -> np.ndarray:
 def group_keys(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which similar but different sets share at least one, and the set that each belongs to."""
     sizes = np.diff(offsets)
-    first, groups, spare = levels(percent, int(sizes.max(initial=1)) * 2)
+    first, groups, spare = levels(percent, int(sizes.max(initial=1)) * 100 // percent + 1)
     own = np.searchsorted(first, sizes, "right") - 1
     keys, owners = [], []
-    # A set also joins the next class if a similar set can be that large.
-    for level, takes in ((own, sizes > 0), (own + 1, (sizes > 0) & (100 * sizes >= percent * first[np.minimum(own + 1, len(first) - 1)]))):
-        sets = np.flatnonzero(takes)
+    # A set also joins every larger class that a similar set can be in.
+    reach = np.searchsorted(first, 100 * sizes // percent, "right") - 1
+    for further in range(int((reach - own).max(initial=0)) + 1):
+        level = own + further
+        sets = np.flatnonzero((sizes > 0) & (level <= reach))
         sets = sets[groups[level[sets]] > 0]
         if not len(sets):
             continue
