@@ -60,6 +60,14 @@ def test_sample_leaves_out_one_fold(spark):
     assert labelled_sample(docs, labels, "quality", 30).count() == 30
 
 
+def test_sample_takes_one_row_of_a_repeated_id(spark):
+    docs = documents(spark, [(i, str(i)) for i in range(100)] + [(i % 7, f"again {i}") for i in range(300)])
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(100)], LABELS)
+    learnt = docs.filter(fold() != 0).select("doc_id").distinct().count()
+    assert labelled_sample(docs.repartition(3), labels, "quality", 1000).count() == learnt
+    assert labelled_sample(docs, labels, "quality", 30).count() == 30
+
+
 def test_rejected_rows_go_and_others_stay_whole(spark):
     docs = documents(spark, ODD)
     model = quality.train(docs, spark.createDataFrame([], LABELS))

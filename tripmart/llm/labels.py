@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.rows import ROW_KEY, with_row_key
+
 FOLDS = 5
 
 
@@ -19,10 +21,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int,
 
     Ids are chosen by a hash, so the sample is spread evenly.  Only the chosen
     ids travel to the texts, which stay where they are.  An id with several
-    labels counts with the largest; NULL labels don't count.
+    labels counts with the largest; NULL labels don't count.  Of documents with
+    the same id, only the first row counts.
     """
     chosen = (labels.filter(F.col(label).isNotNull() & F.col(id_col).isNotNull() & (fold(id_col) != 0))
               .groupBy(F.col(id_col).alias("doc_id")).agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").select("text", "label", fold().cast("int").alias("fold"))
+    texts = with_row_key(docs).select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *ROW_KEY)
+    rows = (texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min(F.struct(*ROW_KEY)).alias("row"))
+            .select("label", "row.*"))
+    return texts.join(F.broadcast(rows), ROW_KEY).select("text", "label", fold().cast("int").alias("fold"))
