@@ -1,8 +1,8 @@
 """A dataset's manifest as a Merkle tree: one digest for the whole table, and a proof for every row.
 
 Rows of one language form a tree of their own, and the roots of all languages
-form the top one.  On every level, each node is joined with the nodes at the
-places of its siblings, and the first node of each run emits their parent.
+form the top one.  On every level, the first node of each run is joined with the
+nodes at the places of its siblings and emits their parent.
 """
 
 from __future__ import annotations
@@ -40,59 +40,66 @@ def place_nodes(nodes: DataFrame, order: list[str]) -> DataFrame:
     return ordered.join(parts, ["tree", "part"]).withColumn("place", F.col("at") + F.col("shift")).drop("at", "part", "shift")
 
 
-def with_siblings(nodes: DataFrame, fan_out: int) -> DataFrame:
-    """Each node with the digests to the ``left`` and ``right`` of it in its run.
-
-    A node asks for the places that follow its own within the run, starting
-    again at the run's first one (for two children: the other place).  Places
-    beyond the end of the tree find nothing.
-    """
-    slot = F.col("place") % fan_out
-    asked = nodes.select("tree", "place", "size", F.explode(F.sequence(F.lit(0), F.lit(fan_out - 1))).alias("shift")).select(
-        "tree", "place", "size", (F.col("place") - slot + (slot + F.col("shift")) % fan_out).alias("sibling"))
-    run = (asked.join(nodes.select("tree", F.col("place").alias("sibling"), "digest"), ["tree", "sibling"])
-           .groupBy("tree", "place", "size").agg(F.sort_array(F.collect_list(F.struct("sibling", "digest"))).alias("run")))
-
-    def joined(which: Column) -> Column:
-        return F.array_join(F.transform(which, lambda node: node["digest"]), "")
-
-    return run.select("tree", "place", "size", joined(F.filter("run", lambda node: node["sibling"] < F.col("place"))).alias("left"),
-                      joined(F.filter("run", lambda node: node["sibling"] == F.col("place"))).alias("digest"),
-                      joined(F.filter("run", lambda node: node["sibling"] > F.col("place"))).alias("right"))
+def text_of(digests: Column) -> Column:
+    """Binary digests as the hexadecimal text that is hashed, one after the other."""
+    return F.array_join(F.transform(digests, lambda digest: F.lower(F.hex(digest))), "")
 
 
-def grow_trees(nodes: DataFrame, fan_out: int) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Build every tree from its placed leaves.
+def join_siblings(nodes: DataFrame, fan_out: int) -> DataFrame:
+    """The parents of placed nodes, each with the digests of its children (``run``).
 
-    Returns per level the nodes that have a parent, with their siblings, and the
-    roots of the trees that end there.
+    The first node of a run asks for the nodes at the places after its own, up
+    to the run's last one, and emits the parent.
     """
+    last = F.least(F.col("place") + fan_out - 1, F.col("size") - 1)
+    asked = nodes.filter(F.col("place") % fan_out == 0).select(
+        "tree", (F.col("place") / fan_out).cast("long").alias("parent"), F.ceil(F.col("size") / fan_out).alias("parents"),
+        F.explode(F.sequence("place", last)).alias("place"))
+    runs = (asked.join(nodes.select("tree", "place", "digest"), ["tree", "place"]).groupBy("tree", "parent", "parents")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "digest"))).alias("run"))
+            .withColumn("run", F.transform("run", lambda node: node["digest"])))
+    return runs.select("tree", F.col("parent").alias("place"), F.col("parents").alias("size"), "run",
+                       F.unhex(F.sha2(text_of(F.col("run")), 256)).alias("digest"))
+
+
+def grow_trees(nodes: DataFrame, fan_out: int) -> list[DataFrame]:
+    """Every level of all trees above the placed leaves; a tree's root is the node that has ``size`` 1."""
     most = nodes.agg(F.max("size")).first()[0] or 0
-    levels, roots = [], []
-    while True:
-        roots.append(nodes.filter("size = 1").select("tree", "place", "digest"))
-        if most <= 1:
-            return levels, roots
-        family = with_siblings(nodes.filter("size > 1"), fan_out).checkpoint()
-        levels.append(family)
-        nodes = family.filter(F.col("place") % fan_out == 0).select(
-            "tree", (F.col("place") / fan_out).cast("long").alias("place"), F.ceil(F.col("size") / fan_out).alias("size"),
-            F.sha2(F.concat("left", "digest", "right"), 256).alias("digest"))
+    levels = []
+    while most > 1:
+        nodes = join_siblings((levels[-1] if levels else nodes).filter("size > 1"), fan_out).checkpoint()
+        levels.append(nodes)
         most = -(-most // fan_out)
+    return levels
 
 
-def paths_to_root(levels: list[DataFrame], ends: list[DataFrame], fan_out: int) -> DataFrame:
-    """For every leaf the siblings it meets on its way up (``path``) and the ``root`` it ends at.
+def with_paths(leaves: DataFrame, levels: list[DataFrame], onward: DataFrame, fan_out: int) -> DataFrame:
+    """Placed leaves with their tree's ``subroot`` and the siblings they meet on their way up (``path``).
 
-    ``ends`` holds per level the trees' roots with the path that continues from them.
+    ``onward`` holds for each tree its root and the path that continues from there.
+    Runs are passed down from parents to children, so siblings are not repeated for every leaf
+    before the last join.
     """
-    above = ends[-1]
-    for level, end in zip(reversed(levels), reversed(ends[:-1])):
-        parent = above.withColumnRenamed("place", "parent")
-        above = (level.withColumn("parent", (F.col("place") / fan_out).cast("long")).join(parent, ["tree", "parent"])
-                 .select("tree", "place", "root", F.concat(F.array(F.struct("left", "right")), "path").alias("path"))
-                 .unionByName(end))
-    return above
+    no_runs = F.array().cast("array<array<binary>>")
+    above = None
+    for level in reversed(levels):
+        roots = level.filter("size = 1").join(onward, "tree").select(
+            "tree", "place", F.array("run").alias("runs"), "subroot", "onward")
+        if above is not None:
+            inner = level.filter("size > 1").withColumn("parent", (F.col("place") / fan_out).cast("long"))
+            roots = roots.union(inner.join(above.withColumnRenamed("place", "parent"), ["tree", "parent"]).select(
+                "tree", "place", F.concat(F.array("run"), "runs").alias("runs"), "subroot", "onward"))
+        above = roots
+    placed = leaves.filter("size = 1").join(onward, "tree").withColumn("runs", no_runs)
+    if above is not None:
+        inner = leaves.filter("size > 1").withColumn("parent", (F.col("place") / fan_out).cast("long"))
+        placed = placed.unionByName(inner.join(above.withColumnRenamed("place", "parent"), ["tree", "parent"]).drop("parent"))
+
+    def step(run: Column, level: Column) -> Column:
+        slot = (F.floor(F.col("place") / F.pow(F.lit(fan_out), level)) % fan_out).cast("int")
+        return F.struct(text_of(F.slice(run, 1, slot)).alias("left"), text_of(F.slice(run, slot + 2, fan_out)).alias("right"))
+
+    return placed.withColumn("path", F.concat(F.transform("runs", step), "onward")).drop("runs", "onward")
 
 
 def dataset_manifest(docs: DataFrame, fan_out: int = 8, received: dict[str, str] | None = None) -> DataFrame:
@@ -111,29 +118,26 @@ def dataset_manifest(docs: DataFrame, fan_out: int = 8, received: dict[str, str]
     arrived = {**{name: name for name in FIELDS}, **(received or {})}
     leaves = docs.select(
         F.coalesce(F.concat(F.lit("+"), F.col("lang").cast("string")), F.lit("")).alias("tree"), "doc_id",
-        row_digest(*(F.col(name) for name in FIELDS)).alias("digest"),
-        row_digest(*(F.col(arrived[name]) for name in FIELDS)).alias("received_leaf"),
+        F.unhex(row_digest(*(F.col(name) for name in FIELDS))).alias("digest"),
+        F.unhex(row_digest(*(F.col(arrived[name]) for name in FIELDS))).alias("received"),
         F.monotonically_increasing_id().alias("row")).checkpoint()
     placed = place_nodes(leaves, ["doc_id", "digest", "row"])
-    levels, roots = grow_trees(placed.select("tree", "place", "size", "digest"), fan_out)
+    levels = grow_trees(placed.select("tree", "place", "size", "digest"), fan_out)
 
     # The top tree: one leaf for each language.
-    named = [root.withColumn("level", F.lit(i)) for i, root in enumerate(roots)]
-    subroots = named[0]
-    for more in named[1:]:
-        subroots = subroots.union(more)
-    top = place_nodes(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "level", "digest"), ["name"])
-    top_levels, top_roots = grow_trees(top.select("tree", "place", "size", "digest"), fan_out)
-    last = top_roots[-1].first()
-    nothing = F.array().cast("array<struct<left:string,right:string>>")
-    ends = [root.select("tree", "place", F.col("digest").alias("root"), nothing.alias("path")) for root in top_roots]
-    onward = (top.join(paths_to_root(top_levels, ends, fan_out).drop("root", "tree"), "place")
-              .select(F.col("name").alias("tree"), F.lit(0).cast("long").alias("place"), F.col("digest").alias("root"), "path", "level")
-              .checkpoint())
-    ends = [onward.filter(F.col("level") == i).drop("level") for i in range(len(roots))]
-    return placed.join(paths_to_root(levels, ends, fan_out), ["tree", "place"]).select(
-        "doc_id", F.col("digest").alias("leaf"), F.col("root").alias("subroot"),
-        F.lit(last["digest"] if last else None).cast("string").alias("root"), "path", "received_leaf")
+    subroots = placed.filter("size = 1").select("tree", "digest")
+    for level in levels:
+        subroots = subroots.union(level.filter("size = 1").select("tree", "digest"))
+    top = place_nodes(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), ["name"])
+    top_levels = grow_trees(top.select("tree", "place", "size", "digest"), fan_out)
+    root = (top_levels[-1] if top_levels else top).select(F.lower(F.hex("digest"))).first()
+    end = docs.sparkSession.range(1).select(F.lit("").alias("tree"), F.lit(None).cast("binary").alias("subroot"),
+                                            F.array().cast("array<struct<left:string,right:string>>").alias("onward"))
+    onward = with_paths(top, top_levels, end, fan_out).select(
+        F.col("name").alias("tree"), F.col("digest").alias("subroot"), F.col("path").alias("onward")).checkpoint()
+    return with_paths(placed, levels, onward, fan_out).select(
+        "doc_id", F.lower(F.hex("digest")).alias("leaf"), F.lower(F.hex("subroot")).alias("subroot"),
+        F.lit(root[0] if root else None).cast("string").alias("root"), "path", F.lower(F.hex("received")).alias("received_leaf"))
 
 
 def fold(leaf: str, path: str = "path") -> Column:

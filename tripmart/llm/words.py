@@ -62,9 +62,9 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Split every text of a slice into words."""
-    inside = IN_WORD[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD) -> Words:
+    """Split every text of a slice into words; ``in_word`` tells which of the 256 bytes can be part of one."""
+    inside = in_word[data]
     border = np.zeros(len(data) + 1, bool)
     border[offsets] = True
     before = np.zeros(len(data) + 1, bool)
