@@ -48,7 +48,7 @@ RULES = (
     Rule("private_key", PRIVATE_KEY, 0, 1),
     Rule("code_host", rb"gh[opsu]_[A-Za-z0-9]{36,}", 0, 40),
     Rule("chat_app", rb"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 15),
-    Rule("signed_token", rb"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 35),
+    Rule("signed_token", rb"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+", 0, 35),
 )
 
 # A trigram query in disjunctive form: any of these sets of trigrams, each of which must be present whole.
