@@ -30,6 +30,7 @@ CELL_BITS, GROUP_BITS = 27, 16
 # Phrases that a task gathers before it passes them on.
 HELD_PHRASES = 4_000_000
 HELD_ROWS = 400_000
+RANK_PARTS = 64
 
 
 class Text:
@@ -210,8 +211,11 @@ def collocations(docs: DataFrame, longest: int = 3, support: int = 10, most: int
         cuts.filter("k = words - 1").select("lang", F.col("first").alias("phrase"), "a"))
     longer = within.filter("phrase LIKE '% %'").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     free = scored.join(longer, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True)))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most)
+    # A language may hold most phrases: only the best of each hashed part are ranked together.
+    order = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
+    part = free.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS)))
+    ahead = part.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).filter(F.col("rank") <= most)
+    ranked = ahead.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= most)
     totals = counts.filter("phrase = ''").select("lang", F.col("a").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
