@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tripmart import feeds
 from tripmart.plans import marts, staging
 from tripmart.sources import catalog
-from tripmart.sources.tables import read_feed, read_zones
+from tripmart.sources.stored import stored_table
+from tripmart.sources.tables import read_feed, read_zones, table_path
 
 
 def staged_green(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +69,15 @@ def fact_fhv_plan(spark: SparkSession, data_dir: str, since: str | None = None,
                                 zone_dimension(spark, data_dir))
 
 
+def stored_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi facts for the marts: built once, then read back until a trip or zone file changes.
+
+    Marts read only the years and columns that they need.
+    """
+    inputs = [table_path(data_dir, name) for name in (feeds.GREEN.table, feeds.YELLOW.table, "taxi_zones")]
+    return stored_table(spark, "fact_trips", inputs, lambda: fact_trips_plan(spark, data_dir), ["pickup_year"]).select(*marts.FACT_TRIP_COLUMNS)
+
+
 def _write(spark: SparkSession, df: DataFrame, job: str, table: str | None = None) -> DataFrame:
     db = catalog.job_database(spark, job)
     return catalog.materialize_table(df, f"{db}.{table or job}")
@@ -112,8 +122,7 @@ def run_monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quarterly_revenue(spark: SparkSession, data_dir: str, first_year: int = 2019,
                           last_year: int = 2020) -> DataFrame:
     """Quarterly revenue per service with the previous year's same quarter."""
-    fact = fact_trips_plan(spark, data_dir, month_start(first_year, 1), month_start(last_year + 1, 1))
-    return marts.quarterly_revenue(fact, first_year, last_year)
+    return marts.quarterly_revenue(stored_fact_trips(spark, data_dir), first_year, last_year)
 
 
 def run_quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,14 +133,13 @@ def run_quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_monthly_fare_percentiles(spark: SparkSession, data_dir: str, first_year: int = 2019,
                                  last_year: int = 2020) -> DataFrame:
     """Monthly fare percentiles of valid cash and card trips."""
-    fact = fact_trips_plan(spark, data_dir, month_start(first_year, 1), month_start(last_year + 1, 1))
-    return marts.monthly_fare_percentiles(fact, first_year, last_year)
+    return marts.monthly_fare_percentiles(stored_fact_trips(spark, data_dir), first_year, last_year)
 
 
 def run_fare_percentiles_for_month(spark: SparkSession, data_dir: str, year: int = 2020,
                                    month: int = 4) -> DataFrame:
     """One month of the fare percentile mart."""
-    fact = fact_trips_plan(spark, data_dir, month_start(year, month), month_start(year, month + 1))
+    fact = stored_fact_trips(spark, data_dir).filter(F.col("pickup_month") == month)
     return marts.fare_percentiles_for_month(marts.monthly_fare_percentiles(fact, year, year), year, month)
 
 
@@ -237,7 +245,7 @@ def run_build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_hourly_revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue and trips per pickup borough and service."""
-    return marts.hourly_revenue_by_borough(fact_trips_plan(spark, data_dir))
+    return marts.hourly_revenue_by_borough(stored_fact_trips(spark, data_dir))
 
 
 def run_service_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
