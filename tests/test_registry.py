@@ -51,3 +51,16 @@ def test_upsert_replaces_inserts_and_never_deletes(spark):
     batch = spark.createDataFrame([("b", 20), ("c", 30), ("c", 30)], schema)
     got = sorted(tuple(r) for r in upsert(target, batch, ["k"]).collect())
     assert got == [("a", 1), ("b", 20), ("c", 30)]
+
+
+def test_upsert_rewrites_only_the_buckets_of_its_keys(spark):
+    from pyspark.sql import functions as F
+    from tripmart.operators.merge import BUCKET, upsert_buckets
+    from tripmart.session import new_database
+    table, schema = f"{new_database(spark, 'test_buckets')}.t", "k string, v int"
+    upsert_buckets(spark, table, spark.createDataFrame([(f"k{i}", i) for i in range(100)], schema), ["k"])
+    files = lambda: {(r[0], r[1]) for r in spark.table(table).select(BUCKET, F.col("_metadata.file_path")).distinct().collect()}
+    before = files()
+    upsert_buckets(spark, table, spark.createDataFrame([("k7", -7)], schema), ["k"])
+    assert len(before) == 8 and len({b for b, _ in before ^ files()}) == 1
+    assert sorted(r.v for r in spark.table(table).collect()) == sorted([-7, *(i for i in range(100) if i != 7)])

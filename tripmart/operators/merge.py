@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.relational import deduplicate
+from tripmart.session import shared_dir
+from tripmart.sources.catalog import materialize_table, overwrite_partitions
+
+# Column by which the tables of ``upsert_buckets`` are divided.
+BUCKET = "key_bucket"
 
 
 def new_rows(target: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
@@ -40,6 +45,24 @@ def upsert(target: DataFrame | None, batch: DataFrame, key: Sequence[str],
     return target.join(one.select(*key), list(key), "left_anti").unionByName(one)
 
 
+def upsert_buckets(spark: SparkSession, table: str, batch: DataFrame, key: Sequence[str], buckets: int = 8) -> None:
+    """Upsert a batch into a stored table that is divided into ``buckets`` by key; creates it if missing.
+
+    Only buckets with a key of the batch are read and written again.  Use the
+    same number of buckets for every batch of a table.
+    """
+    shared_dir(spark)
+    own = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+    rows = batch.withColumn(BUCKET, own)
+    if not spark.catalog.tableExists(table):
+        materialize_table(upsert(None, rows, key), table, partition_by=[BUCKET])
+        return
+    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+    stored = spark.table(table).filter(F.col(BUCKET).isin(touched))
+    overwrite_partitions(upsert(stored, rows, key).checkpoint(), table)
+    spark.catalog.refreshTable(table)
+
+
 def _latest(batch: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     w = Window.partitionBy(*key).orderBy(*order)
     return batch.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")

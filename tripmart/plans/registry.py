@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.merge import scd2, upsert
+from tripmart.operators.merge import scd2, upsert_buckets
 from tripmart.session import new_database
 from tripmart.sources.tables import read_table
 
@@ -16,24 +16,14 @@ REGISTRY_COLUMNS = ["base_num", "snapshot_date"] + TRACKED
 def apply_snapshots(spark: SparkSession, registry: DataFrame, table: str) -> DataFrame:
     """Merge each snapshot, oldest first, into ``table`` as an upsert by exact base number.
 
-    Every merged state is written as the table's new contents before the next
-    snapshot is applied, so each step starts from stored files.  Only the last
-    state is kept.
+    The table is divided by base number, and a snapshot rewrites only the parts
+    with bases that it holds.
     """
     dates = [r[0] for r in registry.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
-    current = None
-    for i, day in enumerate(dates):
+    for day in dates:
         batch = registry.filter(F.col("snapshot_date") == F.lit(day)).select(*REGISTRY_COLUMNS)
-        merged = upsert(current, batch, ["base_num"])
-        name = f"{table}_v{i:04d}"
-        merged.write.format("parquet").saveAsTable(name)
-        current = spark.table(name)
-        if i:
-            spark.sql(f"DROP TABLE {table}_v{i - 1:04d}")
-    if current is None:
-        return registry.select(*REGISTRY_COLUMNS).limit(0)
-    spark.sql(f"ALTER TABLE {name} RENAME TO {table}")
-    return spark.table(table)
+        upsert_buckets(spark, table, batch, ["base_num"])
+    return (spark.table(table) if dates else registry.limit(0)).select(*REGISTRY_COLUMNS)
 
 
 def base_history(registry: DataFrame) -> DataFrame:
@@ -64,10 +54,9 @@ def monthly_base_trips(fhv: DataFrame, registry: DataFrame) -> DataFrame:
     """For-hire trips per pickup month, base and the base's licence status in force at pickup.
 
     The register's version history is joined on the normalised base number with
-    the pickup date inside the version's [valid_from, valid_to) range.  The
-    history is small and size-checked, so it is broadcast and the trip side,
-    hot bases included, is never shuffled for the lookup; trips of a base with
-    no version in force keep a NULL status.
+    the pickup date inside the version's [valid_from, valid_to) range.  Spark
+    broadcasts the history as long as it is small, and splits hot bases
+    otherwise; trips of a base with no version in force keep a NULL status.
     """
     reg = registry.withColumn("base_num", base_key("base_num"))
     history = base_history(reg).select(
