@@ -100,3 +100,11 @@ def test_replaced_file_withdraws_trips_and_brings_back_later_copies(spark):
         loading.replace_file(spark, table, feed, trips(*other, (2, 3, "2019-02-08 10:00:00", 9.5)), feed.file_name(2019, 2))
         got = sorted((r.VendorID, r.fare_amount, r.filename[-6:-4]) for r in loading.target_table(spark, table, feed).collect())
         assert got == [(1, 5.0, "01"), (2, 8.0, "03"), (3, 9.5, "02")]
+
+
+def test_ensured_tables_list_every_column_with_its_type(spark, sf_tiny):
+    got = L.run_ensure_trip_tables(spark, sf_tiny).collect()
+    want = [(f"{f.table}_target", i, name, kind) for f in (feeds.YELLOW, feeds.GREEN, feeds.FHV) for i, (name, kind) in enumerate(
+        [("unique_row_id", "string"), ("filename", "string"), *((c.name, c.dataType.simpleString()) for c in f.schema.fields)], start=1)]
+    assert sorted((r.table_name, r.ordinal, r.column_name, r.data_type) for r in got) == sorted(want)
+    assert all(r.comment for r in got)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from tripmart.functions.columns import format_month, in_months
 from tripmart.plans import analyses, marts, scoring, warehouse
 from tripmart.sources.tables import read_feed, read_zones
 
@@ -28,17 +29,46 @@ def test_range_filter_reaches_the_scan_and_columns_are_pruned(spark, sf_tiny):
     assert schemas and all(s == "struct<VendorID:int,tpep_dropoff_datetime:timestamp_ntz>" for s in schemas)
 
 
-def test_marts_of_a_period_scan_only_its_pickup_times(spark, sf_tiny):
+def formatted_plan(spark, df) -> str:
+    """The plan with the details of every scan, not cut off."""
     formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     length = spark.conf.get("spark.sql.maxMetadataStringLength")
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    taxi = [warehouse.run_quarterly_revenue, warehouse.run_monthly_fare_percentiles, warehouse.run_fare_percentiles_for_month]
-    for job, columns in [(job, ["lpep_pickup_datetime", "tpep_pickup_datetime"]) for job in taxi] + [
-            (warehouse.run_nth_slowest_route, ["pickup_datetime"])]:
-        pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", job(spark, sf_tiny)._jdf.queryExecution().explainString(formatted))
-        for column in columns:
-            assert any(f"GreaterThanOrEqual({column}," in p and f"LessThan({column}," in p for p in pushed), (job, column)
+    text = df._jdf.queryExecution().explainString(formatted)
     spark.conf.set("spark.sql.maxMetadataStringLength", length)
+    return text
+
+
+def pushed_filters(spark, df) -> list[str]:
+    return re.findall(r"PushedFilters: \[([^\n]*)\]", formatted_plan(spark, df))
+
+
+def scans_range_of(pushed: list[str], column: str) -> bool:
+    return any(f"GreaterThanOrEqual({column}," in p and f"LessThan({column}," in p for p in pushed)
+
+
+def test_facts_of_a_period_scan_only_its_pickup_times(spark, sf_tiny):
+    pushed = pushed_filters(spark, warehouse.fact_trips_plan(spark, sf_tiny, "2019-01-01", "2020-01-01"))
+    assert scans_range_of(pushed, "lpep_pickup_datetime") and scans_range_of(pushed, "tpep_pickup_datetime")
+    assert scans_range_of(pushed_filters(spark, warehouse.run_nth_slowest_route(spark, sf_tiny)), "pickup_datetime")
+
+
+def test_facts_of_chosen_months_scan_only_their_pickup_times(spark, sf_tiny):
+    months = ["2019-11", "2019-12", "2020-01", "2021-03"]
+    facts = warehouse.fact_trips_plan(spark, sf_tiny).filter(in_months("pickup_datetime", months))
+    pushed = pushed_filters(spark, facts)
+    assert scans_range_of(pushed, "lpep_pickup_datetime") and scans_range_of(pushed, "tpep_pickup_datetime")
+    whole = warehouse.fact_trips_plan(spark, sf_tiny).filter(format_month("pickup_datetime").isin(months))
+    assert facts.count() == whole.count() > 0
+
+
+def test_marts_read_few_columns_of_the_stored_facts(spark, sf_tiny):
+    for job, columns in [(warehouse.run_quarterly_revenue, {"pickup_quarter", "service_type", "total_amount"}),
+                         (warehouse.run_monthly_fare_percentiles, {"pickup_month", "service_type", "fare_amount", "trip_distance", "payment_type_description"})]:
+        plan = formatted_plan(spark, job(spark, sf_tiny))
+        assert re.search(r"PartitionFilters: \[[^\]]*pickup_year", plan)
+        read = re.findall(r"ReadSchema: struct<([^\n]*)>", plan)
+        assert len(read) == 1 and {c.split(":")[0] for c in re.sub(r"\([^)]*\)", "", read[0]).split(",")} == columns
 
 
 def test_month_start():

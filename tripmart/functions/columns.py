@@ -6,7 +6,7 @@ inside whole-stage code generation; nothing calls back into Python per row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ __all__ = [
     "col_of", "as_text", "timestamp_text", "key_columns", "TIMESTAMP_TEXT", "row_fingerprint", "surrogate_key", "payment_description",
     "PAYMENT_DESCRIPTIONS", "bucketize", "DISTANCE_EDGES", "DISTANCE_LABELS", "base_id",
     "safe_growth", "quarter_label", "truncate_month", "truncate_hour", "trip_seconds",
-    "trip_hours", "coerce_long", "round_money", "money", "MONEY", "format_month",
+    "trip_hours", "coerce_long", "round_money", "money", "MONEY", "format_month", "in_months",
     "parse_timestamp", "first_digits", "cast_strict", "safe_cast",
 ]
 
@@ -174,6 +174,23 @@ def format_month(ts: str | Column) -> Column:
     return F.date_format(col_of(ts), "yyyy-MM")
 
 
+def in_months(ts: str | Column, months: Iterable[str | None]) -> Column:
+    """Whether a time lies in one of the ``yyyy-MM`` months; None stands for a missing time.
+
+    Neighbouring months become one range of times, which file scans can skip by.
+    """
+    months, time = list(months), col_of(ts)
+    found = time.isNull() if None in months else F.lit(False)
+    numbers = sorted({int(m[:-3]) * 12 + int(m[-2:]) - 1 for m in months if m is not None})
+    first_day = lambda number: F.lit(f"{number // 12:04d}-{number % 12 + 1:02d}-01").cast("timestamp_ntz")
+    for i, number in enumerate(numbers):
+        if i == 0 or numbers[i - 1] < number - 1:
+            start = number
+        if i + 1 == len(numbers) or numbers[i + 1] > number + 1:
+            found = found | ((time >= first_day(start)) & (time < first_day(number + 1)))
+    return found
+
+
 def parse_timestamp(c: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Parse text to ``timestamp_ntz``; unparseable text gives NULL.
 

@@ -36,13 +36,8 @@ def refresh_months(spark: SparkSession, table: str, fact_all: DataFrame, months:
     Other months are left as written; a month without any rows left is removed.
     """
     if months:
-        month = C.format_month("pickup_datetime")
-        known = [m for m in months if m is not None]
-        cond = month.isin(known) if known else F.lit(False)
-        if len(known) < len(months):
-            cond = cond | month.isNull()
         shared_dir(spark)
-        fresh = _with_key(marts.monthly_zone_revenue(fact_all.filter(cond))).checkpoint()
+        fresh = _with_key(marts.monthly_zone_revenue(fact_all.filter(C.in_months("pickup_datetime", months)))).checkpoint()
         overwrite_partitions(fresh, table)
         left = {r[0] for r in fresh.select(MONTH_KEY).distinct().collect()}
         for m in set(months) - left:

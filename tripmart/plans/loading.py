@@ -110,11 +110,8 @@ def replace_file(spark: SparkSession, table: str, feed: feeds.Feed, deliveries:
     months = {r[0] for r in old.collect()} | set(batch_months(deliveries.filter(F.col("filename") == file_name), feed))
     if not months:
         return
-    month = C.format_month(feed.pickup)
-    touched = month.isin([m for m in months if m is not None])
-    if None in months:
-        touched = touched | month.isNull()
-    fresh = earliest_file_rows(fingerprinted(deliveries.filter(touched), feed)).hint("rebalance", PARTITION_COLUMN).checkpoint()
+    touched = deliveries.filter(C.in_months(feed.pickup, months))
+    fresh = earliest_file_rows(fingerprinted(touched, feed)).hint("rebalance", PARTITION_COLUMN).checkpoint()
     catalog.overwrite_partitions(fresh, table)
     for emptied in months - {r[0] for r in fresh.select(PARTITION_COLUMN).distinct().collect()}:
         catalog.drop_partition(spark, table, PARTITION_COLUMN, emptied)
