@@ -1,8 +1,8 @@
 """Data-quality checks: each check is a query that finds or counts failing records.
 
 Checks run over stored models (written once by the build), so each check is
-one scan; relationship checks meet the zone lookup through a size-checked
-broadcast, and the report is a union of one-row aggregates.
+one scan; relationship checks join the small zone lookup, and the report is a
+union of one-row aggregates.
 """
 
 from __future__ import annotations
