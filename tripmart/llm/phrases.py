@@ -26,10 +26,11 @@ from tripmart.session import shared_dir
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 IN_WORD = ~BREAKS & ~np.isin(np.arange(256), list(b" \t"))
 # The first pass tells phrases apart by cells: a count may be too high, but never too low.
-CELL_BITS, GROUP_BITS = 27, 16
+CELL_BITS, GROUP_BITS = 28, 16
+SLICE_BYTES = 1 << 19
 # Phrases that a task gathers before it passes them on.
 HELD_PHRASES = 4_000_000
-HELD_ROWS = 400_000
+HELD_ROWS = 150_000
 RANK_PARTS = 64
 
 
@@ -49,16 +50,19 @@ class Text:
         """For each length: where its phrases begin, and their cells.
 
         With ``cells``, a bit for each one, only phrases in marked cells are
-        returned and extended.
+        returned, and of these only those whose parts one word shorter are too.
         """
         at = np.arange(len(self.hashes))
+        shorter = np.ones(len(at) + 1, bool)
         value = lang_values[self.langs]
         for length in range(1, longest + 1):
             value = mix(value * STEP + self.hashes[at + length - 1])
             cell = (value >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
             if cells is not None:
-                marked = (cells[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
+                marked = ((cells[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1) & (shorter[at + 1] | (length == 1))
                 at, value, cell = at[marked], value[marked], cell[marked]
+                shorter = np.zeros(len(shorter), bool)
+                shorter[at] = True
             yield length, at, cell
             more = self.joined[at + length - 1]
             at, value = at[more], value[more]
@@ -77,7 +81,7 @@ def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Text, list[s
         names = langs.dictionary.to_pylist()
         values = mix(np.array([zlib.crc32(name.encode()) + 1 for name in names], np.uint64))
         index, first = langs.indices.to_numpy(), 0
-        for data, offsets in text_slices(batch.column(1)):
+        for data, offsets in text_slices(batch.column(1), SLICE_BYTES):
             yield Text(data, offsets, index[first:first + len(offsets) - 1]), names, values
             first += len(offsets) - 1
 
@@ -141,7 +145,7 @@ def phrase_counts(docs: DataFrame, longest: int, support: int, shards: int) -> D
     schema = pa.schema([("lang", pa.large_string()), ("phrase", pa.large_string()), ("a", pa.int64())])
 
     def merged(parts: list[pa.Table]) -> pa.Table:
-        table = pa.concat_tables(parts).group_by(["lang", "phrase"]).aggregate([("a", "sum")])
+        table = pa.concat_tables(parts).group_by(["lang", "phrase"], use_threads=False).aggregate([("a", "sum")])
         return table.select(["lang", "phrase", "a_sum"]).rename_columns(columns).cast(schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +181,7 @@ def phrase_counts(docs: DataFrame, longest: int, support: int, shards: int) -> D
 
 
 def collocations(docs: DataFrame, longest: int = 3, support: int = 10, most: int = 2000, covered: int = 50,
-                 shards: int = 4) -> DataFrame:
+                 shards: int = 3) -> DataFrame:
     """The best ``most`` phrases of each language by how strongly their words attract each other.
 
     Words are separated by spaces and tabs, A-Z count in lower case, and phrases
