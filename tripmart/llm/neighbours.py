@@ -123,7 +123,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
     floor(scale * x); vectors that are NULL or hold NULL or non-finite components
     take no part.  Shorter vectors count as filled up with zeros.  Rows that
     repeat an id are vectors of their own: such a query has results for each of
-    its rows, and may find the others.  Ties go to the smaller id.
+    its rows, and may find the others.  Ties go to the smaller id.  Scores are
+    64-bit integers: the product of the two longest vectors' lengths, after
+    scaling, must stay below 2^63.
     """
     shared_dir(vectors.sparkSession)
     rows = whole_vectors(vectors, scale, id_col, vector_col).checkpoint()
