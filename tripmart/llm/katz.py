@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.rows import read_documents
@@ -315,12 +315,14 @@ def score_runs(blocks: DataFrame, answers: DataFrame, length: int, buckets: int,
                          "answer": pa.array([squeeze(b) for b in np.split(back, sizes)], pa.binary())})
 
     # Both uses read the same shuffled runs: one for sums over several buckets, one for the answers.
-    asked = (blocks.select("block", "ends", "learns", "numbers", "occurs").groupBy("block").cogroup(answers.groupBy("block"))
+    asked = (blocks.groupBy("block").cogroup(answers.groupBy("block"))
              .applyInArrow(ask, "bucket long, block long, before binary, word binary, counts binary, lower binary")
              .repartition("bucket"))
     columns = [f"n{i}" for i in range(TRUSTED + 3)]
-    parts = asked.groupBy("bucket").applyInArrow(count, "bucket long, before long, " + ", ".join(f"{c} double" for c in columns)).checkpoint()
-    sums = parts.select("bucket", "before").join(parts.groupBy("before").agg(*(F.sum(c).alias(c) for c in columns)), "before")
+    parts = asked.groupBy("bucket").applyInArrow(count, "bucket long, before long, " + ", ".join(f"{c} double" for c in columns))
+    # One row for each bucket that a value is dealt to.
+    everywhere = Window.partitionBy("before")
+    sums = parts.select("bucket", "before", *(F.sum(c).over(everywhere).alias(c) for c in columns))
     return (asked.groupBy("bucket").cogroup(sums.groupBy("bucket"))
             .applyInArrow(answer, "block long, bucket long, answer binary"))
 
@@ -350,8 +352,10 @@ def score_texts(docs: DataFrame, learns, id_col: str = "doc_id", text_col: str =
     known = singles.groupBy("bucket").agg(F.max("known").alias("known")).agg(F.sum("known")).first()[0]
     singles = singles.select("block", "bucket", "answer", "places", F.lit(1).alias("size"))
     answers = singles
+    # The same columns each time, so that blocks are shuffled once for all levels.
+    texts = blocks.select("block", "ids", "ends", "learns", "numbers", "occurs")
     for length in range(2, order + 1):
-        runs = score_runs(blocks, answers, length, buckets, total, known)
+        runs = score_runs(texts, answers, length, buckets, total, known)
         answers = singles.union(runs.select("block", "bucket", "answer", F.lit(None).cast("binary"), F.lit(length)))
 
     def add_up(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -367,7 +371,7 @@ def score_texts(docs: DataFrame, learns, id_col: str = "doc_id", text_col: str =
                          "n_known": pa.array(each(own > 0).astype(np.int64)), "train_tokens": pa.array([total] * len(ends), pa.int64()),
                          "base_score": pa.array(each(single)), "score": pa.array(each(logs.astype(float)))})
 
-    return blocks.select("block", "ids", "ends", "numbers", "occurs").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, schema)
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, schema)
 
 
 def run_score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
