@@ -334,7 +334,7 @@ def score_texts(docs: DataFrame, learns, id_col: str = "doc_id", text_col: str =
     its end alone.  Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in
     training), ``train_tokens``, ``base_score`` (single words, a tenth added to
     each count) and ``score``.  ``order`` is 2 or more; each further word moves
-    about four times the size of the compressed texts.
+    about three times the size of the compressed texts.
     """
     if order < 2:
         raise ValueError(f"order must be 2 or more, not {order}")
