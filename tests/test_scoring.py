@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import unquote, urlparse
+
 import pytest
 
 from tests.oracle import assert_same
 from tripmart.plans import scoring as X
 from tripmart.plans import scoring_sql as Q
+from tripmart.sources.tables import read_zones
 
 CASES = [
     ("score_duration_batches", X.run_score_duration_batches, Q.SCORE_DURATION_BATCHES_SQL),
@@ -35,3 +39,16 @@ def test_model_loads_once_per_partition(spark):
     out = X.score_batches(df, Counting, "trip_distance")
     assert out.filter("predicted_duration = trip_distance * 5").count() == 1000
     assert loads.value == 3
+
+
+def test_zone_lookup_is_a_single_file(spark, sf_small):
+    # Executors of a cluster can fetch a local file, but no local folder.
+    lookup = Path(unquote(urlparse(X.store_zone_lookup(spark, read_zones(spark, sf_small))).path))
+    assert lookup.is_file() and lookup.suffix == ".parquet"
+
+
+def test_lookup_in_an_empty_zone_table(spark):
+    zones = spark.createDataFrame([], "locationid int, borough string, zone string, service_zone string")
+    trips = spark.createDataFrame([(1,), (None,)], "PULocationID int")
+    found = X.lookup_zones(trips, X.store_zone_lookup(spark, zones)).collect()
+    assert [(r.zone, r.borough) for r in found] == [(None, None)] * 2

@@ -66,12 +66,15 @@ def opened(resource: ZoneLookup):
         resource.close()
 
 
-def lookup_zones(trips: DataFrame, zones_path: str, id_column: str = "PULocationID") -> DataFrame:
-    """Append zone and borough of each row's location id, opening the lookup once per partition."""
+def lookup_zones(trips: DataFrame, zones_file: str, id_column: str = "PULocationID") -> DataFrame:
+    """Append zone and borough of each row's location id, opening the lookup once per partition.
+
+    ``zones_file`` is a single Parquet file: a cluster sends no local folders to its executors.
+    """
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in trips.schema.fields)}, " \
              "zone string, borough string"
-    trips.sparkSession.sparkContext.addFile(zones_path, recursive=True)
-    name = zones_path.rstrip("/").rpartition("/")[2]
+    trips.sparkSession.sparkContext.addFile(zones_file)
+    name = zones_file.rpartition("/")[2]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with opened(ZoneLookup(name)) as resource:
@@ -83,10 +86,10 @@ def lookup_zones(trips: DataFrame, zones_path: str, id_column: str = "PULocation
 
 
 def store_zone_lookup(spark: SparkSession, zones: DataFrame) -> str:
-    """Write the zone table as one Parquet file below the shared folder."""
+    """Write the zone table as one Parquet file below the shared folder, and return that file's path."""
     folder = new_run_dir(spark, "zone_lookup")
-    zones.select("locationid", "zone", "borough").repartition(1).write.parquet(folder)
-    return folder
+    zones.select("locationid", "zone", "borough").repartition(1).write.option("maxRecordsPerFile", 0).parquet(folder)
+    return spark.read.parquet(folder).inputFiles()[0]
 
 
 def run_score_duration_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +101,6 @@ def run_score_duration_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_lookup_with_resource(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green trips with pickup zone and borough from a lookup opened once per partition."""
-    path = store_zone_lookup(spark, read_zones(spark, data_dir))
+    lookup = store_zone_lookup(spark, read_zones(spark, data_dir))
     trips = read_feed(spark, data_dir, feeds.GREEN).select("VendorID", "lpep_pickup_datetime", "PULocationID")
-    return lookup_zones(trips, path)
+    return lookup_zones(trips, lookup)
