@@ -4,6 +4,7 @@ import re
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.helpers import DOCS, ODD, documents
 from tripmart.llm import personal
@@ -94,6 +95,20 @@ def test_trees_learn_from_all_parts_of_a_table(spark):
     assert again.threshold == model.threshold and again.weights == model.weights
 
 
+def test_trees_learn_from_every_span(spark):
+    # Invented part numbers, more than fit in any small selection, and a single invented phone number.
+    docs = documents(spark, [(i, "part 12 34, " * 500) for i in range(60)] + [(60, "call +1 (389) 555-5010")])
+    counted = personal.counted_spans(docs)
+    found = {r.label: r.n for r in counted.groupBy("label").agg(F.sum("spans").alias("n")).collect()}
+    assert found[0] == 30_000 and found[1] >= 1
+    assert counted.count() < 20
+
+
+def test_threshold_counts_every_span_of_a_score():
+    assert personal.lowest_threshold([(0.9, 98, 100), (0.5, 1, 1), (0.1, 0, 50)], 0.98) == 0.5
+    assert personal.lowest_threshold([(0.9, 1, 100)], 0.98) == float("inf")
+
+
 def test_time_grows_with_the_text(spark):
     # A long list of invented numbers and addresses, as in a log.
     text = "".join(f"{i:05d} 10.0.{i % 200}.7 4111111111111111\n" for i in range(25_000))

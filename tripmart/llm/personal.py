@@ -206,46 +206,58 @@ class SpanModel:
         return reduce(lambda a, b: a + b, margins) >= self.threshold
 
 
-def lowest_threshold(scored: list[tuple[float, int]], precision: float) -> float:
-    """The lowest score from which at least ``precision`` of the rows are positive; infinite if there is none."""
-    best, right = math.inf, 0
-    scored = sorted(scored, reverse=True)
-    for taken, (score, label) in enumerate(scored, 1):
-        right += label
-        ends = taken == len(scored) or scored[taken][0] < score
-        if ends and right >= precision * taken:
+def lowest_threshold(scored: list[tuple[float, int, int]], precision: float) -> float:
+    """The lowest score from which at least ``precision`` of the spans are right; infinite if there is none.
+
+    Each score comes once, with the number of right spans and of all spans that have it.
+    """
+    best, right, taken = math.inf, 0, 0
+    for score, hits, spans in sorted(scored, reverse=True):
+        right, taken = right + hits, taken + spans
+        if right >= precision * taken:
             best = score
     return best
 
 
-def train(docs: DataFrame, text_col: str = "text", most: int = 20_000, precision: float = 0.98,
-          id_col: str = "doc_id") -> SpanModel | None:
-    """Fit the trees on at most ``most`` proposed spans; None where these don't hold both right and wrong ones.
+def counted_spans(docs: DataFrame, text_col: str = "text", most: int | None = None, id_col: str = "doc_id") -> DataFrame:
+    """What the trees learn from: each combination of features, label and fold once, with its number of ``spans``.
 
-    Spans are chosen by a hash of document and span, so the sample is spread
-    evenly and the same in every run.  A proposal is right if it overlaps a span
-    of a strict format that passes its checks.  A fifth of the proposals is held
-    out to set the threshold.
+    All proposed spans of all texts are counted, unless ``most`` asks for fewer.
+    These are then chosen by a hash of document and span, so they are spread
+    evenly and the same in every run.  A proposal is right (label 1) if it
+    overlaps a span of a strict format that passes its checks.
     """
-    shared_dir(docs.sparkSession)
     text = F.col("text")
     spans = (docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
              .filter(text.rlike(r"[0-9]{2}|@|[\[(]at[\])]"))
              .select(F.xxhash64("doc_id", "text").alias("doc"), marked(proposals(text), F.concat(*strict_spans(text).values())).alias("proposed"))
-             .select("doc", F.explode("proposed").alias("span"))
-             .select(F.xxhash64("doc", "span.start", "span.end", "span.value").alias("place"), "span", F.col("span.hit").cast("int").alias("label"))
-             .orderBy("place").limit(most))
+             .select("doc", F.explode("proposed").alias("span")))
+    if most is not None:
+        spans = spans.orderBy(F.xxhash64("doc", "span.start", "span.end", "span.value")).limit(most)
     seen = features(F.col("span"))
-    rows = spans.select("label",
-                        (F.pmod(F.xxhash64("span"), F.lit(5)) == 0).alias("held_out"),
-                        *(c.alias(name) for name, c in seen.items())).checkpoint()
+    return spans.select(F.col("span.hit").cast("int").alias("label"), (F.pmod(F.xxhash64("span"), F.lit(5)) == 0).alias("held_out"),
+                        *(c.alias(name) for name, c in seen.items())).groupBy("label", "held_out", *seen).agg(F.count(F.lit(1)).alias("spans"))
+
+
+def train(docs: DataFrame, text_col: str = "text", most: int | None = None, precision: float = 0.98,
+          id_col: str = "doc_id") -> SpanModel | None:
+    """Fit the trees on the proposed spans of all texts; None where these don't hold both right and wrong ones.
+
+    Spans that look alike are learned from as one row that weighs as much as all
+    of them.  A fifth of the proposals is held out to set the threshold.
+    """
+    shared_dir(docs.sparkSession)
+    counted = counted_spans(docs, text_col, most, id_col)
+    names = [c for c in counted.columns if c not in ("label", "held_out", "spans")]
+    rows = counted.sortWithinPartitions("label", "held_out", *names).checkpoint()
     if rows.filter("NOT held_out").select("label").distinct().count() < 2:
         return None
-    vectors = VectorAssembler(inputCols=list(seen), outputCol="features").transform(rows)
-    fitted = GBTClassifier(maxIter=8, maxDepth=4, seed=7, labelCol="label").fit(vectors.filter("NOT held_out"))
-    held = fitted.transform(vectors.filter("held_out")).select(vector_to_array("rawPrediction")[1], "label").collect()
-    return SpanModel([t._call_java("rootNode") for t in fitted.trees], list(fitted.treeWeights), list(seen),
-                     lowest_threshold([(r[0], r[1]) for r in held], precision) - 1e-9)
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows.withColumn("weight", F.col("spans").cast("double")))
+    fitted = GBTClassifier(maxIter=8, maxDepth=4, maxBins=256, seed=7, labelCol="label", weightCol="weight").fit(vectors.filter("NOT held_out"))
+    held = (fitted.transform(vectors.filter("held_out")).groupBy(vector_to_array("rawPrediction")[1].alias("score"))
+            .agg(F.sum(F.col("label") * F.col("spans")), F.sum("spans")).collect())
+    return SpanModel([t._call_java("rootNode") for t in fitted.trees], list(fitted.treeWeights), names,
+                     lowest_threshold([tuple(r) for r in held], precision) - 1e-9)
 
 
 def _kind(value: Column) -> Column:
