@@ -71,6 +71,13 @@ def test_marts_read_few_columns_of_the_stored_facts(spark, sf_tiny):
         assert len(read) == 1 and {c.split(":")[0] for c in re.sub(r"\([^)]*\)", "", read[0]).split(",")} == columns
 
 
+def test_borough_hours_build_no_wide_facts(spark, sf_tiny):
+    warehouse.run_hourly_revenue_by_borough(spark, sf_tiny)
+    stored = warehouse.stored_fact_trips(spark, sf_tiny)
+    schema = spark.read.parquet(*stored.inputFiles()).columns
+    assert not {"tripid", "pickup_zone", "dropoff_zone", "dropoff_borough"} & set(schema)
+
+
 def test_month_start():
     assert warehouse.month_start(2019, 11) == "2019-11-01" and warehouse.month_start(2019, 13) == "2020-01-01"
 

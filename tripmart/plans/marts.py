@@ -27,6 +27,12 @@ FACT_TRIP_COLUMNS = [
     "payment_type", "payment_type_description",
 ]
 
+# What the marts on stored taxi facts read: a few narrow columns of each trip.
+FARE_COLUMNS = [
+    "service_type", "pickup_borough", "pickup_datetime", "pickup_year", "pickup_quarter", "pickup_month",
+    "trip_distance", "fare_amount", "total_amount", "payment_type_description",
+]
+
 FACT_FHV_COLUMNS = [
     "tripid", "dispatching_base_num", "service_type", "pickup_locationid", "pickup_borough",
     "pickup_zone", "dropoff_locationid", "dropoff_borough", "dropoff_zone",

@@ -72,10 +72,13 @@ def fact_fhv_plan(spark: SparkSession, data_dir: str, since: str | None = None,
 def stored_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxi facts for the marts: built once, then read back until a trip or zone file changes.
 
-    Marts read only the years and columns that they need.
+    Every trip is kept, with the columns that marts use; ids, zone names and the
+    like would make most of what is shuffled and written.  Marts read only the
+    years and columns that they need.
     """
     inputs = [table_path(data_dir, name) for name in (feeds.GREEN.table, feeds.YELLOW.table, "taxi_zones")]
-    return stored_table(spark, "fact_trips", inputs, lambda: fact_trips_plan(spark, data_dir), ["pickup_year"]).select(*marts.FACT_TRIP_COLUMNS)
+    build = lambda: fact_trips_plan(spark, data_dir).select(*marts.FARE_COLUMNS)
+    return stored_table(spark, "fact_trip_fares", inputs, build, ["pickup_year"]).select(*marts.FARE_COLUMNS)
 
 
 def _write(spark: SparkSession, df: DataFrame, job: str, table: str | None = None) -> DataFrame:
