@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
+import re
 
 import pytest
 
 from tests.oracle import assert_same
 from tripmart import feeds
 from tripmart.plans import fleet, fleet_sql, profiles
+from tripmart.sources.tables import read_feed
 
 CASES = [
     ("peak_trips_underway", fleet.run_peak_trips_underway, fleet_sql.PEAK_TRIPS_UNDERWAY_SQL),
@@ -80,3 +83,13 @@ def test_empty_feeds_give_no_rows(spark):
     for result in (fleet.peak_trips_underway(empty), fleet.next_fare_wait(empty, zones), fleet.shared_ride_potential(empty, zones),
                    profiles.profile_trip_files(empty)):
         assert result.count() == 0
+
+
+def test_more_trips_go_to_more_tasks(spark, sf_small, monkeypatch):
+    whole = sorted(fleet.run_peak_trips_underway(spark, sf_small).collect())
+    monkeypatch.setattr(fleet, "TRIPS_PER_TASK", 5_000)
+    spread = fleet.run_peak_trips_underway(spark, sf_small)
+    trips = sum(read_feed(spark, sf_small, name).count() for name in feeds.FEEDS)
+    tasks = 2 * math.ceil(trips / 5_000)
+    assert len(re.findall(rf", {tasks}\), REPARTITION_BY_NUM", spread._jdf.queryExecution().executedPlan().toString())) == 2
+    assert sorted(spread.collect()) == whole

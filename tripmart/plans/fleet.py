@@ -6,6 +6,7 @@ with a third of all trips is spread over as many tasks as it has days.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,15 +18,25 @@ from tripmart.operators.relational import union_tagged
 from tripmart.sources.tables import read_feed, read_zones
 
 
+# Raw trips for each task: tasks grow in number with the input, not in memory.
+TRIPS_PER_TASK = 500_000
+
+
+def _tasks(*raw: DataFrame) -> int:
+    """Number of tasks over which the trips of some feeds are dealt out."""
+    return max(1, math.ceil(sum(df.count() for df in raw) / TRIPS_PER_TASK))
+
+
 def distinct_trips(raw: DataFrame, feed: feeds.Feed) -> DataFrame:
     """One row per trip of a feed, under common column names; a missing text counts as empty."""
     vendor = F.col(feed.vendor)
     if feed.schema[feed.vendor].dataType == T.StringType():
         vendor = F.coalesce(vendor, F.lit(""))
-    return raw.select(
+    trips = raw.select(
         vendor.alias("vendor"), F.col(feed.pickup).alias("pickup"), F.col(feed.dropoff).alias("dropoff"),
         F.col(feed.pickup_location).cast("int").alias("pickup_locationid"),
-        F.col(feed.dropoff_location).cast("int").alias("dropoff_locationid")).distinct()
+        F.col(feed.dropoff_location).cast("int").alias("dropoff_locationid"))
+    return trips.repartition(_tasks(raw), *trips.columns).distinct()
 
 
 def _trips(feeds_raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -42,9 +53,10 @@ def peak_trips_underway(feeds_raw: Mapping[str, DataFrame], longest_hours: float
     A trip counts from its pickup until just before its dropoff, on every day
     that it touches.  Trips without both times, that end no later than they
     start, or that last longer than ``longest_hours`` are left out.  Starts and
-    ends are added up per instant before they are put in order, so one task
-    holds at most the different instants of a day.
+    ends are added up per instant before they are put in order, so a day takes
+    no more memory than its different instants.
     """
+    tasks = 2 * _tasks(*feeds_raw.values())  # a trip makes two changes
     trips = _trips(feeds_raw).filter(
         (F.col("dropoff") > F.col("pickup")) & (F.col("dropoff") - F.col("pickup") <= _minutes(60 * longest_hours)))
     last_day = F.to_date(F.col("dropoff") - F.expr("INTERVAL '0.000001' SECOND"))
@@ -53,7 +65,9 @@ def peak_trips_underway(feeds_raw: Mapping[str, DataFrame], longest_hours: float
     start = F.struct(F.greatest("pickup", midnight).alias("at"), F.lit(1).alias("change"))
     end = F.struct(F.when(F.col("dropoff") < next_midnight, F.col("dropoff")).alias("at"), F.lit(-1).alias("change"))
     changes = days.select("service_type", "trip_date", F.inline(F.array(start, end))).filter("at IS NOT NULL")
-    instants = changes.groupBy("service_type", "trip_date", "at").agg(F.sum("change").alias("change"))
+    instants = (changes.repartition(tasks, "service_type", "trip_date", "at")
+                .groupBy("service_type", "trip_date", "at").agg(F.sum("change").alias("change"))
+                .repartition(tasks, "service_type", "trip_date"))
     so_far = Window.partitionBy("service_type", "trip_date").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     underway = instants.select("service_type", "trip_date", "at", F.sum("change").over(so_far).alias("trips"))
     best = F.min(F.struct((-F.col("trips")).alias("minus"), "at"))
