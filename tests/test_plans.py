@@ -78,6 +78,11 @@ def test_borough_hours_build_no_wide_facts(spark, sf_tiny):
     assert not {"tripid", "pickup_zone", "dropoff_zone", "dropoff_borough"} & set(schema)
 
 
+def test_quarterly_revenue_reads_facts_stored_for_marts(spark, sf_tiny):
+    stored = spark.read.parquet(*warehouse.run_quarterly_revenue(spark, sf_tiny).inputFiles()).columns
+    assert sorted([*stored, "pickup_year"]) == sorted(marts.FARE_COLUMNS)
+
+
 def test_month_start():
     assert warehouse.month_start(2019, 11) == "2019-11-01" and warehouse.month_start(2019, 13) == "2020-01-01"
 
