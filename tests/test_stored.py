@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tripmart.session import new_run_dir
-from tripmart.sources.stored import stored_table
+from tripmart.sources.stored import BUILD_SETTINGS, stored_table
 
 
 def test_built_once_and_again_after_an_input_changed(spark):
@@ -29,3 +29,22 @@ def test_a_build_that_fails_is_never_read(spark):
     with pytest.raises(Exception, match="stopped"):
         stored_table(spark, "test_broken", [inputs], broken)
     assert stored_table(spark, "test_broken", [inputs], lambda: spark.range(7)).count() == 7
+
+
+def test_builds_use_small_tasks_and_leave_the_session_as_it_was(spark):
+    inputs = new_run_dir(spark, "test_inputs")
+    spark.range(3).write.parquet(inputs)
+    settings = lambda: {name: spark.conf.get(name) for name in BUILD_SETTINGS}
+    before, during = settings(), []
+
+    def build(value):
+        during.append(settings())
+        return spark.range(300).selectExpr(f"{value} AS id", "id % 150 AS part")
+
+    with pytest.raises(Exception, match="stopped"):
+        stored_table(spark, "test_settings", [inputs], lambda: build("raise_error('stopped')"), ["part"])
+    assert settings() == before
+    # More partitions than files may be open at once.
+    stored = stored_table(spark, "test_settings", [inputs], lambda: build("id"), ["part"])
+    assert sorted((r.id, r.part) for r in stored.collect()) == [(i, i % 150) for i in range(300)]
+    assert settings() == before and during == [BUILD_SETTINGS] * 2 and before != BUILD_SETTINGS
