@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.helpers import DOCS, ODD, documents
@@ -64,3 +66,25 @@ def test_odd_rows_empty_table_and_clashing_columns(spark):
     clash = documents(spark, ODD).selectExpr("*", "1 AS phrase", "2 AS a", "3 AS shard", "4 AS cells")
     assert [tuple(r)[:4] for r in phrases.collocations(clash).collect()] == [("en", 1, "long long long", 59_998)]
     assert phrases.collocations(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_first_pass_drops_phrases_too_rare_in_all_shards(spark):
+    docs = spark.createDataFrame([("en", "often " * 10 + "seldom " * 9)], "lang string, text string").coalesce(1)
+    bits = phrases.frequent_cells(docs, longest=1, support=10, shards=3)
+    assert np.unpackbits(bits).sum() == 1
+
+
+def test_counts_passed_on_in_many_runs_and_odd_languages(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "HELD_ROWS", 50)
+    monkeypatch.setattr(phrases, "HELD_PHRASES", 100)
+    langs = {"en": "a b", "de": "%20\n", "": "É\t"}
+    rows = [(langs.get(lang, lang), text) for lang, text in invented(1, 250)]
+    docs = spark.createDataFrame([(i, t, l) for i, (l, t) in enumerate(rows)], "doc_id long, text string, lang string").repartition(5)
+    assert sorted(map(tuple, phrases.collocations(docs).collect())) == sorted(brute(rows, 3, 10, 2000, 50))
+
+
+def test_steps_between_cells():
+    cells = np.array([0, 0, 254, 509, 65_535, 65_536, 65_791, 200_000], np.uint32)
+    packed, bounds = phrases.pack_steps(cells, np.array([0, 5, 7]))
+    groups = pa.array([packed[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:])])
+    assert phrases.unpack_steps(groups).tolist() == (cells % 65_536).tolist()

@@ -3,13 +3,15 @@
 Phrases are found in two passes.  First every shard of the corpus is mined
 completely for phrases that reach its share of the support; a phrase that is
 frequent in the whole corpus is so in at least one shard.  Then all phrases that
-some shard found are counted exactly in the whole corpus.
+some shard found, and that all shards together may hold often enough, are counted
+exactly in the whole corpus.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,8 @@ IN_WORD = ~BREAKS & ~np.isin(np.arange(256), list(b" \t"))
 CELL_BITS, GROUP_BITS = 28, 16
 SLICE_BYTES = 1 << 19
 # Phrases that a task gathers before it passes them on.
-HELD_PHRASES = 4_000_000
-HELD_ROWS = 150_000
+HELD_PHRASES = 8_000_000
+HELD_ROWS = 750_000
 RANK_PARTS = 64
 
 
@@ -86,8 +88,31 @@ def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Text, list[s
             first += len(offsets) - 1
 
 
+def pack_steps(cells: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted cells as the steps between them, and where each group's steps begin and end.
+
+    A step takes a byte; 255 means 255 cells further without a phrase.  Groups
+    begin at the positions ``firsts`` and count from their own first cell.
+    """
+    steps = np.diff(cells, prepend=cells[:1])
+    steps[firsts] = cells[firsts] & ((1 << GROUP_BITS) - 1)
+    at = np.cumsum(steps // 255 + 1, dtype=np.int64)
+    packed = np.full(at[-1], 255, np.uint8)
+    packed[at - 1] = steps % 255
+    return packed, np.append(np.append(0, at)[firsts], at[-1])
+
+
+def unpack_steps(packed: pa.Array) -> np.ndarray:
+    """The cells of many groups' steps, each within its group."""
+    steps = np.frombuffer(b"".join(packed.to_pylist()), np.uint8)
+    lengths = pc.binary_length(packed).to_numpy(zero_copy_only=False)
+    place = np.append(0, np.cumsum(steps, dtype=np.int64))
+    before = np.repeat(place[np.cumsum(lengths) - lengths], lengths)
+    return (place[1:] - before)[steps != 255]
+
+
 def frequent_cells(docs: DataFrame, longest: int, support: int, shards: int) -> np.ndarray:
-    """Mine every shard; returns a bit for each cell, set if a shard has enough phrases in it.
+    """Mine every shard; returns a bit for each cell, set if a shard and all together have enough phrases in it.
 
     A phrase with ``support`` occurrences has at least ``support / shards`` in one
     of the shards.  Only the bits, a fixed number, reach the driver.
@@ -99,14 +124,14 @@ def frequent_cells(docs: DataFrame, longest: int, support: int, shards: int) ->
 
         def passed_on() -> pa.RecordBatch:
             cells = np.sort(np.concatenate(held))
-            # More than the least number of equal ones make no difference.
-            cells = cells[np.append(np.ones(min(least, len(cells)), bool), cells[least:] != cells[:-least])]
+            # More equal ones than the support make no difference.
+            cells = cells[np.append(np.ones(min(support, len(cells)), bool), cells[support:] != cells[:-support])]
             group = cells >> GROUP_BITS
-            ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
-            bounds = np.append(0, ends * 2).astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(cells.astype(np.uint16))])
+            firsts = np.append(0, np.flatnonzero(group[1:] != group[:-1]) + 1)
+            steps, bounds = pack_steps(cells, firsts)
+            packed = pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(steps)])
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(ends), turn % shards, np.int32)), pa.array(group[ends - 1].astype(np.int32)), packed],
+                [pa.array(np.full(len(firsts), turn % shards, np.int32)), pa.array(group[firsts].astype(np.int32)), packed],
                 ["shard", "cells_from", "cells"])
 
         for text, _, values in read_texts(batches):
@@ -124,8 +149,8 @@ def frequent_cells(docs: DataFrame, longest: int, support: int, shards: int) ->
         for batch in batches:
             for shard in np.unique(batch.column("shard")):
                 own = batch.column("cells").filter(pc.equal(batch.column("shard"), int(shard)))
-                times[shard] += np.bincount(np.frombuffer(b"".join(own.to_pylist()), np.uint16), minlength=1 << GROUP_BITS)
-        bits = np.packbits((times >= least).any(axis=0), bitorder="little")
+                times[shard] += np.bincount(unpack_steps(own), minlength=1 << GROUP_BITS)
+        bits = np.packbits((times >= least).any(axis=0) & (times.sum(axis=0) >= support), bitorder="little")
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([bits.tobytes()], pa.binary())], ["cells_from", "bits"])
 
     runs = docs.select("lang", "text").mapInArrow(gather, "shard int, cells_from int, cells binary")
@@ -135,49 +160,98 @@ def frequent_cells(docs: DataFrame, longest: int, support: int, shards: int) ->
     return found.ravel()
 
 
+def merged(parts: list[pa.Table]) -> pa.Table:
+    """Counts of equal phrases added up."""
+    table = pa.concat_tables(parts).group_by(["part", "phrase"], use_threads=False).aggregate([("a", "sum")])
+    return table.select(["part", "phrase", "a_sum"]).rename_columns(["part", "phrase", "a"])
+
+
+def pack_counts(table: pa.Table) -> pa.RecordBatch:
+    """One row for each part: its phrases in order, a line each, compressed with their counts."""
+    table = table.sort_by([("part", "ascending"), ("phrase", "ascending")]).combine_chunks()
+    lines = pc.binary_join_element_wise(table["phrase"], *pa.array(["", "\n"], pa.large_string())).combine_chunks()
+    _, ends, data = lines.buffers()
+    ends, data = np.frombuffer(ends, np.int64), memoryview(data)
+    part, times = table["part"].to_numpy(), table["a"].to_numpy()
+    bounds = np.append(np.append(0, np.flatnonzero(part[1:] != part[:-1]) + 1), len(part))
+    packed = [zlib.compress(times[i:j].tobytes() + data[ends[i]:ends[j]]) for i, j in zip(bounds[:-1], bounds[1:])]
+    return pa.RecordBatch.from_arrays([pa.array(part[bounds[:-1]]), pa.array(np.diff(bounds).astype(np.int32)), pa.array(packed, pa.binary())],
+                                      ["part", "phrases", "packed"])
+
+
+def unpack_counts(batch: pa.RecordBatch) -> pa.Table:
+    """The phrases and counts of packed rows."""
+    times, lines = [], []
+    for number, packed in zip(batch.column("phrases").to_pylist(), batch.column("packed").to_pylist()):
+        unpacked = zlib.decompress(packed)
+        times.append(unpacked[:8 * number])
+        lines.append(unpacked[8 * number:])
+    phrases = pc.split_pattern(pa.array([b"".join(lines)[:-1]], pa.large_binary()).cast(pa.large_string()), "\n").flatten()
+    part = pa.array(np.full(len(phrases), batch.column("part")[0].as_py(), np.int32))
+    return pa.table([part, phrases, pa.array(np.frombuffer(b"".join(times), np.int64))], ["part", "phrase", "a"])
+
+
 def phrase_counts(docs: DataFrame, longest: int, support: int, shards: int) -> DataFrame:
     """Exact counts (``lang``, ``phrase``, ``a``) of all phrases of one to ``longest`` words that reach the support.
 
-    The empty phrase counts all words of a language.
+    The empty phrase counts all words of a language.  Tasks exchange their counts
+    packed, since most phrases recur too seldom within a task to be merged there.
     """
     cells = docs.sparkSession.sparkContext.broadcast(frequent_cells(docs, longest, support, shards))
-    columns = ["lang", "phrase", "a"]
-    schema = pa.schema([("lang", pa.large_string()), ("phrase", pa.large_string()), ("a", pa.int64())])
-
-    def merged(parts: list[pa.Table]) -> pa.Table:
-        table = pa.concat_tables(parts).group_by(["lang", "phrase"], use_threads=False).aggregate([("a", "sum")])
-        return table.select(["lang", "phrase", "a_sum"]).rename_columns(columns).cast(schema)
+    space = pa.scalar(" ", pa.large_string())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
+        held, rows, most = [], 0, HELD_ROWS // 2
+
+        def hold(part: np.ndarray, phrases: pa.Array, times: np.ndarray) -> None:
+            held.append(pa.table([pa.array(part.astype(np.int32)), phrases, pa.array(times.astype(np.int64))], ["part", "phrase", "a"]))
+
         for text, names, values in read_texts(batches):
-            langs = pa.array(names, pa.large_string())
-            totals = np.bincount(text.langs, minlength=len(names))
-            held.append(pa.table([langs, pa.array([""] * len(names), pa.large_string()), pa.array(totals)], columns))
+            # The language is the first word of its phrases, without characters that separate words or lines.
+            langs = pa.array([quote(name, safe="") for name in names], pa.large_string())
+            hold(np.zeros(len(names)), langs, np.bincount(text.langs, minlength=len(names)))
             if not len(text.langs):
                 continue
             words = text.strings()
             known = words.dictionary_encode()
             ids, prefix = known.indices.to_numpy().astype(np.int64), text.langs.astype(np.int64)
-            for length, at, _ in text.phrases(longest, values, cells.value):
+            for length, at, cell in text.phrases(longest, values, cells.value):
                 # Equal phrases continue equal ones with the same word.
                 _, first, prefix[at], times = np.unique(prefix[at] * len(known.dictionary) + ids[at + length - 1],
                                                         return_index=True, return_inverse=True, return_counts=True)
-                first = at[first]
+                part, first = cell[first] >> GROUP_BITS, at[first]
                 parts = [words.take(pa.array(first + i)) for i in range(length)]
-                held.append(pa.table([langs.take(pa.array(text.langs[first])), pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())), pa.array(times)], columns))
+                hold(part, pc.binary_join_element_wise(langs.take(pa.array(text.langs[first])), *parts, space), times)
                 rows += len(first)
-            if rows >= 2 * HELD_ROWS:
-                held = [merged(held)]
+            if rows >= most:
+                held[:] = [merged(held)]
                 rows = len(held[0])
                 if rows >= HELD_ROWS:
-                    yield from held[0].to_batches()
-                    held, rows = [], 0
+                    yield pack_counts(held.pop())
+                    rows = 0
+                most = rows + HELD_ROWS // 2
         if held:
-            yield from merged(held).to_batches()
+            yield pack_counts(merged(held))
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows, most = [], 0, HELD_ROWS // 2
+        for batch in batches:
+            held.append(unpack_counts(batch))
+            rows += len(held[-1])
+            if rows >= most:
+                held = [merged(held)]
+                rows = len(held[0])
+                most = rows + max(HELD_ROWS // 2, rows)
+        table = merged(held)
+        # A language alone stands for all its words.
+        table = table.filter(pc.or_(pc.greater_equal(table["a"], support), pc.invert(pc.match_substring(table["phrase"], " "))))
+        lang = pc.replace_substring_regex(table["phrase"], " .*", "").combine_chunks().dictionary_encode()
+        names = pa.array([unquote(name) for name in lang.dictionary.to_pylist()], pa.string())
+        phrase = pc.replace_substring_regex(table["phrase"], "^[^ ]* ?", "").cast(pa.string())
+        yield from pa.table([names.take(lang.indices), phrase, table["a"]], ["lang", "phrase", "a"]).combine_chunks().to_batches()
 
-    counted = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, a long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).filter((F.col("a") >= support) | (F.col("phrase") == ""))
+    counted = docs.select("lang", "text").mapInArrow(count, "part int, phrases int, packed binary")
+    return counted.groupBy("part").applyInArrow(total, "lang string, phrase string, a long")
 
 
 def collocations(docs: DataFrame, longest: int = 3, support: int = 10, most: int = 2000, covered: int = 50,
@@ -198,20 +272,20 @@ def collocations(docs: DataFrame, longest: int = 3, support: int = 10, most: int
     shared_dir(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text_or_empty().alias("text"))
     counts = phrase_counts(texts, longest, support, shards).checkpoint()
-    words = F.split("phrase", " ")
-    cuts = (counts.filter(F.size(words) > 1).select("lang", "phrase", "a", words.alias("w"), F.explode(F.sequence(F.lit(1), F.size(words) - 1)).alias("k"))
-            .select("lang", "phrase", "a", "k", F.size("w").alias("words"), F.array_join(F.slice("w", F.lit(1), F.col("k")), " ").alias("first"),
-                    F.array_join(F.slice("w", F.col("k") + 1, F.size("w")), " ").alias("rest")))
+    cuts = (counts.filter("phrase LIKE '% %'").select("lang", "phrase", "a", F.size(F.split("phrase", " ")).alias("words"))
+            .select("*", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k")).withColumn("first", F.expr("substring_index(phrase, ' ', k)")))
+    # Joins move the phrase and its first part; the rest follows from these.
+    rest = F.expr("substring(phrase, length(first) + 2)")
     known = counts.filter("phrase != ''")
     exact = {name: F.col(name).cast("decimal(38,0)") for name in ("a", "l", "r")}
     # Both products fit as long as no count passes 10^16.
-    scored = (cuts.join(known.select("lang", F.col("phrase").alias("first"), F.col("a").alias("l")), ["lang", "first"])
+    scored = (cuts.join(known.select("lang", F.col("phrase").alias("first"), F.col("a").alias("l")), ["lang", "first"]).withColumn("rest", rest)
               .join(known.select("lang", F.col("phrase").alias("rest"), F.col("a").alias("r")), ["lang", "rest"])
               .withColumn("above", exact["a"] * exact["a"] * F.lit(1_000_000).cast("decimal(7,0)"))
               .withColumn("below", exact["l"] * exact["r"]).withColumn("score", F.expr("above div below"))
               .groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))
     # What a phrase with one more word covers, longer ones cover no more of.
-    within = cuts.filter("k = 1").select("lang", F.col("rest").alias("phrase"), "a").union(
+    within = cuts.filter("k = 1").select("lang", rest.alias("phrase"), "a").union(
         cuts.filter("k = words - 1").select("lang", F.col("first").alias("phrase"), "a"))
     longer = within.filter("phrase LIKE '% %'").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     free = scored.join(longer, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True)))
